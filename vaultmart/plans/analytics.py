@@ -350,3 +350,158 @@ def obt_orders(ob: DataFrame, stg_returns: DataFrame, fact_inv: DataFrame) -> Da
     rows = rows.join(ret, F.col("order_id") == F.col("__roid"), "left")
     rows = rows.withColumn("order_value_tier", order_value_tier(F.col("total_amount")))
     return rows.select(*OBT_COLUMNS)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# Naive-window statements of each metric over the ``orders_base`` CTE of
+# ``marts.MARTS_CTES_SQL``: global windows, windows per customer, product and
+# category, exactly as the metric is defined.  Used to test the distributed
+# rewrites above.  PCT(a, b) is 100 * a / b rounded half up to 2 places from the
+# exact quotient, computed in integer cents.
+
+
+def pct_sql(a: str, b: str, places: int = 2, factor: int = 100) -> str:
+    """DuckDB expression: factor * a / b rounded half away from zero to ``places`` decimals, NULL if b is 0/NULL."""
+    ua, ub = f"CAST(ROUND(({a}) * 100) AS HUGEINT)", f"CAST(ROUND(({b}) * 100) AS HUGEINT)"
+    m = 2 * factor * 10**places
+    return (
+        f"CASE WHEN ({a}) IS NULL OR ({b}) IS NULL OR ({b}) = 0 THEN NULL ELSE "
+        f"sign({ua}) * sign({ub}) * (({m} * abs({ua}) + abs({ub})) // (2 * abs({ub}))) / {float(10**places)} END"
+    )
+
+
+CUSTOMER_ORDER = "PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id ASC NULLS LAST"
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+SELECT customer_id, sum(total_amount) AS customer_lifetime_value, count(*) AS customer_total_orders
+FROM orders_base GROUP BY customer_id"""
+PRODUCT_REVENUE_SQL = "SELECT product_id, sum(total_amount) AS product_revenue FROM orders_base GROUP BY product_id"
+CATEGORY_MONTHLY_REVENUE_SQL = """
+SELECT category, order_year, order_month, sum(total_amount) AS category_monthly_revenue
+FROM orders_base GROUP BY category, order_year, order_month"""
+CATEGORY_MOM_GROWTH_SQL = f"""
+SELECT category, order_year, order_month, category_monthly_revenue, prev_month_revenue,
+  {pct_sql('category_monthly_revenue - prev_month_revenue', 'prev_month_revenue')} AS mom_growth_pct
+FROM (SELECT *, lag(category_monthly_revenue) OVER (PARTITION BY category ORDER BY order_year ASC NULLS LAST,
+        order_month ASC NULLS LAST) AS prev_month_revenue
+      FROM ({CATEGORY_MONTHLY_REVENUE_SQL}))"""
+CUSTOMER_AVG_ORDER_VALUE_SQL = """
+SELECT order_id, customer_id,
+  CASE WHEN n = 0 THEN NULL ELSE CAST(sign(s) * ((20000 * abs(s) + n) // (2 * n)) / 1000000.0 AS DECIMAL(14,6)) END
+    AS customer_avg_order_value
+FROM (SELECT order_id, customer_id,
+        CAST(ROUND(sum(total_amount) OVER (PARTITION BY customer_id) * 100) AS HUGEINT) AS s,
+        count(total_amount) OVER (PARTITION BY customer_id) AS n
+      FROM orders_base)"""
+CUSTOMER_FIRST_LAST_ORDER_SQL = """
+SELECT order_id, customer_id, min(order_date) OVER (PARTITION BY customer_id) AS customer_first_order_date,
+  max(order_date) OVER (PARTITION BY customer_id) AS customer_last_order_date
+FROM orders_base"""
+CUSTOMER_RECENCY_SQL = """
+SELECT order_id, customer_id,
+  CAST((SELECT max(order_date) FROM orders_base) - max(order_date) OVER (PARTITION BY customer_id) AS INTEGER)
+    AS customer_recency_days
+FROM orders_base"""
+CUSTOMER_ORDER_SEQUENCE_SQL = f"""
+SELECT order_id, customer_id, CAST(row_number() OVER ({CUSTOMER_ORDER}) AS INTEGER) AS customer_order_sequence
+FROM orders_base"""
+DAYS_SINCE_LAST_ORDER_SQL = f"""
+SELECT order_id, customer_id, CAST(order_date - lag(order_date) OVER ({CUSTOMER_ORDER}) AS INTEGER)
+  AS days_since_last_order
+FROM orders_base"""
+NEXT_ORDER_DATE_SQL = f"""
+SELECT order_id, customer_id, lead(order_date) OVER ({CUSTOMER_ORDER}) AS next_order_date FROM orders_base"""
+CUSTOMER_RUNNING_REVENUE_SQL = f"""
+SELECT order_id, customer_id,
+  sum(total_amount) OVER ({CUSTOMER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS customer_running_revenue
+FROM orders_base"""
+CUSTOMER_RUNNING_RETURNS_SQL = f"""
+SELECT order_id, customer_id,
+  CAST(sum(is_returned) OVER ({CUSTOMER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+    AS customer_running_return_count
+FROM orders_base"""
+CUSTOMER_REVENUE_RANK_SQL = """
+SELECT o.order_id, o.customer_id,
+  CAST(dense_rank() OVER (ORDER BY c.customer_lifetime_value DESC NULLS FIRST) AS INTEGER) AS customer_revenue_rank
+FROM orders_base o LEFT JOIN (SELECT customer_id, sum(total_amount) AS customer_lifetime_value
+                              FROM orders_base GROUP BY customer_id) c ON o.customer_id = c.customer_id"""
+PRODUCT_REVENUE_RANK_SQL = """
+SELECT o.order_id, o.product_id,
+  CAST(dense_rank() OVER (ORDER BY p.product_revenue DESC NULLS FIRST) AS INTEGER) AS product_revenue_rank
+FROM orders_base o LEFT JOIN (SELECT product_id, sum(total_amount) AS product_revenue
+                              FROM orders_base GROUP BY product_id) p ON o.product_id = p.product_id"""
+PRODUCT_RANK_IN_CATEGORY_SQL = """
+SELECT o.order_id, o.product_id,
+  CAST(rank() OVER (PARTITION BY o.category ORDER BY p.product_revenue DESC NULLS FIRST) AS INTEGER)
+    AS product_rank_in_category
+FROM orders_base o LEFT JOIN (SELECT product_id, sum(total_amount) AS product_revenue
+                              FROM orders_base GROUP BY product_id) p ON o.product_id = p.product_id"""
+PRODUCT_CATEGORY_SHARE_SQL = f"""
+SELECT order_id, product_id, {pct_sql('v', 's')} AS product_category_share_pct
+FROM (SELECT o.order_id, o.product_id, p.product_revenue AS v,
+        sum(p.product_revenue) OVER (PARTITION BY o.category) AS s
+      FROM orders_base o LEFT JOIN (SELECT product_id, sum(total_amount) AS product_revenue
+                                    FROM orders_base GROUP BY product_id) p ON o.product_id = p.product_id)"""
+PRODUCT_RETURN_RATE_SQL = f"""
+SELECT order_id, product_id, {pct_sql('r', 'n')} AS product_return_rate_pct
+FROM (SELECT order_id, product_id, sum(is_returned) OVER (PARTITION BY product_id) AS r,
+        count(*) OVER (PARTITION BY product_id) AS n FROM orders_base)"""
+PRODUCT_30D_ROLLING_REVENUE_SQL = """
+SELECT order_id, product_id,
+  sum(total_amount) OVER (PARTITION BY product_id ORDER BY order_date
+                          RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS product_30d_rolling_revenue
+FROM orders_base"""
+RFM_QUARTILES_SQL = """
+SELECT o.order_id, o.customer_id,
+  CAST(ntile(4) OVER (ORDER BY c.n ASC NULLS LAST, o.customer_id ASC NULLS LAST, o.order_date ASC NULLS LAST,
+                      o.order_id ASC) AS INTEGER) AS customer_frequency_quartile,
+  CAST(ntile(4) OVER (ORDER BY c.v ASC NULLS LAST, o.customer_id ASC NULLS LAST, o.order_date ASC NULLS LAST,
+                      o.order_id ASC) AS INTEGER) AS customer_monetary_quartile
+FROM orders_base o LEFT JOIN (SELECT customer_id, count(*) AS n, sum(total_amount) AS v
+                              FROM orders_base GROUP BY customer_id) c ON o.customer_id = c.customer_id"""
+ORDER_VALUE_TIER_SQL = """
+SELECT order_id, customer_id,
+  CASE WHEN total_amount >= 400 THEN 'High Value' WHEN total_amount >= 150 THEN 'Mid Value' ELSE 'Low Value' END
+    AS order_value_tier
+FROM orders_base"""
+RFM_SEGMENT_SQL = f"""
+SELECT q.order_id, q.customer_id,
+  CASE WHEN q.customer_monetary_quartile = 4 AND q.customer_frequency_quartile = 4 THEN 'Champions'
+       WHEN q.customer_monetary_quartile >= 3 AND q.customer_frequency_quartile >= 3 THEN 'Loyal Customers'
+       WHEN r.customer_recency_days <= 30 THEN 'Recent Customers'
+       WHEN q.customer_monetary_quartile = 4 THEN 'Big Spenders'
+       WHEN r.customer_recency_days > 180 THEN 'At Risk'
+       ELSE 'Occasional Buyers' END AS customer_segment
+FROM ({RFM_QUARTILES_SQL}) q JOIN ({CUSTOMER_RECENCY_SQL}) r ON q.order_id = r.order_id"""
+PRODUCT_PERFORMANCE_TIER_SQL = f"""
+SELECT order_id, product_id,
+  CASE WHEN product_rank_in_category = 1 THEN 'Category Leader' WHEN product_rank_in_category <= 3 THEN 'Top 3'
+       WHEN product_rank_in_category <= 10 THEN 'Top 10' ELSE 'Standard' END AS product_performance_tier
+FROM ({PRODUCT_RANK_IN_CATEGORY_SQL})"""
+INVENTORY_LATEST_SQL = """
+SELECT product_sk, snapshot_id, stock_level AS latest_stock_level, warehouse_location AS primary_warehouse,
+  is_out_of_stock, is_low_stock
+FROM (SELECT *, row_number() OVER (PARTITION BY product_sk ORDER BY snapshot_date DESC NULLS FIRST,
+                                   snapshot_id DESC) AS rn FROM fact_inventory) WHERE rn = 1"""
+CUSTOMER_SEGMENTS_ENTITY_SQL = """
+SELECT customer_id, customer_total_orders, customer_lifetime_value, customer_recency_days,
+  CAST(fq AS INTEGER) AS customer_frequency_quartile, CAST(mq AS INTEGER) AS customer_monetary_quartile,
+  CASE WHEN mq = 4 AND fq = 4 THEN 'Champions' WHEN mq >= 3 AND fq >= 3 THEN 'Loyal Customers'
+       WHEN customer_recency_days <= 30 THEN 'Recent Customers' WHEN mq = 4 THEN 'Big Spenders'
+       WHEN customer_recency_days > 180 THEN 'At Risk' ELSE 'Occasional Buyers' END AS customer_segment
+FROM (SELECT *, ntile(4) OVER (ORDER BY customer_total_orders ASC NULLS LAST, customer_id ASC NULLS LAST) AS fq,
+        ntile(4) OVER (ORDER BY customer_lifetime_value ASC NULLS LAST, customer_id ASC NULLS LAST) AS mq
+      FROM (SELECT customer_id, count(*) AS customer_total_orders, sum(total_amount) AS customer_lifetime_value,
+              CAST((SELECT max(order_date) FROM orders_base) - max(order_date) AS INTEGER) AS customer_recency_days
+            FROM orders_base GROUP BY customer_id))"""
+PRODUCT_LEADERBOARD_ENTITY_SQL = f"""
+SELECT product_id, category, product_revenue,
+  CAST(rank() OVER (PARTITION BY category ORDER BY product_revenue DESC NULLS FIRST) AS INTEGER) AS rank_in_category,
+  {pct_sql('product_revenue', 'sum(product_revenue) OVER (PARTITION BY category)')} AS category_share_pct,
+  CASE WHEN rank() OVER (PARTITION BY category ORDER BY product_revenue DESC NULLS FIRST) = 1 THEN 'Category Leader'
+       WHEN rank() OVER (PARTITION BY category ORDER BY product_revenue DESC NULLS FIRST) <= 3 THEN 'Top 3'
+       WHEN rank() OVER (PARTITION BY category ORDER BY product_revenue DESC NULLS FIRST) <= 10 THEN 'Top 10'
+       ELSE 'Standard' END AS performance_tier
+FROM (SELECT product_id, max(category) AS category, sum(total_amount) AS product_revenue
+      FROM orders_base GROUP BY product_id)"""

@@ -157,3 +157,62 @@ def latest_return_per_order(stg_returns: DataFrame) -> DataFrame:
 
     r = stg_returns.where(F.col("order_id").isNotNull())
     return latest_per_key(r, ["order_id"], [F.col("return_date").desc_nulls_last(), F.col("return_id").desc_nulls_last()])
+
+
+# Reference SQL (DuckDB) of the marts after the last run, as CTEs over the
+# staging and vault CTEs.  Used to test this module.
+MARTS_CTES_SQL = """
+dim_customer AS (
+  SELECT h.customer_hk, h.customer_hk AS customer_sk, h.customer_bk AS customer_id, s.first_name, s.last_name,
+    s.email, s.phone, s.shipping_address, s.city, s.state, s.country, s.load_date AS effective_from
+  FROM hub_customer h JOIN sat_customer_details s ON h.customer_hk = s.customer_hk),
+dim_product AS (
+  SELECT h.product_hk, h.product_bk AS product_id, s.product_name, s.brand, s.category, s.price, s.stock_quantity,
+    s.rating, s.load_date AS effective_from
+  FROM hub_product h JOIN sat_product_details s ON h.product_hk = s.product_hk),
+dim_date AS (
+  SELECT d AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+    CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%a') AS day_name,
+    strftime(d, '%b') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+    CAST(weekofyear(d) AS INTEGER) AS week_of_year, dayofweek(d) IN (0, 6) AS is_weekend
+  FROM (SELECT CAST(DATE '2020-01-01' + CAST(range AS INTEGER) AS DATE) AS d FROM range(4000))),
+fact_orders AS (
+  SELECT o.order_id, o.order_date, o.total_amount, o.status, c.customer_sk, p.product_hk AS product_sk,
+    dd.date_key, o.total_amount AS revenue, CASE WHEN r.order_id IS NOT NULL THEN 1 ELSE 0 END AS is_returned
+  FROM stg_orders o
+  LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+  LEFT JOIN dim_product p ON o.product_id = p.product_id
+  LEFT JOIN dim_date dd ON o.order_date = dd.date_key
+  LEFT JOIN (SELECT DISTINCT order_id FROM stg_returns WHERE order_id IS NOT NULL) r ON o.order_id = r.order_id),
+fact_returns AS (
+  SELECT r.return_id, r.order_id, r.return_date, r.return_reason, r.refund_amount, c.customer_sk,
+    p.product_hk AS product_sk, dd.date_key,
+    CASE WHEN r.return_reason = 'DAMAGED' THEN 1 ELSE 0 END AS is_damaged_return,
+    CASE WHEN r.return_reason = 'WRONG_SIZE' THEN 1 ELSE 0 END AS is_wrong_size,
+    CASE WHEN r.return_reason = 'NOT_AS_DESCRIBED' THEN 1 ELSE 0 END AS is_not_as_described,
+    CASE WHEN r.return_reason = 'CHANGED_MIND' THEN 1 ELSE 0 END AS is_changed_mind
+  FROM stg_returns r
+  LEFT JOIN stg_orders o ON r.order_id = o.order_id
+  LEFT JOIN dim_customer c ON r.customer_id = c.customer_id
+  LEFT JOIN dim_product p ON o.product_id = p.product_id
+  LEFT JOIN dim_date dd ON r.return_date = dd.date_key),
+fact_inventory AS (
+  SELECT i.snapshot_id, i.snapshot_date, i.warehouse_location, i.stock_level,
+    CASE WHEN i.stock_level = 0 THEN 1 ELSE 0 END AS is_out_of_stock,
+    CASE WHEN i.stock_level < 20 THEN 1 ELSE 0 END AS is_low_stock,
+    CASE WHEN i.stock_level >= 20 THEN 1 ELSE 0 END AS is_healthy_stock,
+    p.product_hk AS product_sk, dd.date_key
+  FROM stg_inventory i
+  LEFT JOIN dim_product p ON i.product_id = p.product_id
+  LEFT JOIN dim_date dd ON i.snapshot_date = dd.date_key),
+orders_base AS (
+  SELECT f.order_id, f.order_date, f.status, f.total_amount, f.is_returned, c.customer_id, c.first_name,
+    c.last_name, c.email, c.city, c.state, c.country, p.product_id, f.product_sk, p.product_name, p.brand,
+    p.category, p.price AS unit_price, p.rating AS product_rating, dd.year AS order_year, dd.month AS order_month,
+    dd.month_name AS order_month_name, dd.quarter AS order_quarter, dd.day_name AS order_day_name,
+    dd.is_weekend AS is_weekend_order
+  FROM fact_orders f
+  LEFT JOIN dim_customer c ON f.customer_sk = c.customer_hk
+  LEFT JOIN dim_product p ON f.product_sk = p.product_hk
+  LEFT JOIN dim_date dd ON f.date_key = dd.date_key)
+"""

@@ -44,3 +44,22 @@ def snapshot_after_runs(customer_versions: DataFrame, calendar: BatchCalendar) -
         start.alias("valid_from"),
         calendar.run_ts(F.col("next_run")).alias("valid_to"),
     )
+
+
+# Reference SQL (DuckDB) of the snapshot after every run, over the staged
+# customer versions of ``staging.STAGING_CTES_SQL``.  Used to test this module.
+SNAPSHOT_CTES_SQL = """
+snapshot_changes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS n, lag(email) OVER w AS pe, lag(shipping_address) OVER w AS pa,
+      lag(phone) OVER w AS pp
+    FROM ver_customers WHERE customer_id IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_id ORDER BY run_day))
+  WHERE n = 1 OR email IS DISTINCT FROM pe OR shipping_address IS DISTINCT FROM pa OR phone IS DISTINCT FROM pp),
+customer_snapshot AS (
+  SELECT customer_id, first_name, last_name, email, phone, shipping_address, city, state, country, ingested_at,
+    md5(CAST(customer_id AS VARCHAR) || '|' || strftime(run_day + INTERVAL 23 HOUR, '%Y-%m-%d %H:%M:%S')) AS scd_id,
+    run_day + INTERVAL 23 HOUR AS updated_at, run_day + INTERVAL 23 HOUR AS valid_from,
+    lead(run_day) OVER (PARTITION BY customer_id ORDER BY run_day) + INTERVAL 23 HOUR AS valid_to
+  FROM snapshot_changes)
+"""

@@ -132,3 +132,96 @@ def run_versions(raw: DataFrame, feed: Feed, calendar: BatchCalendar, strict: bo
     t = t.where(F.col("run_day") <= F.lit(calendar.last_day))
     latest = latest_per_key(t, [feed.key, "run_day"], newest_first())
     return latest.select(*feed.columns, "run_day")
+
+
+# Reference SQL (DuckDB) of staging, as CTEs over the raw tables: typed rows
+# with their run day, the staged tables after the last run ({cutoff}) and the
+# staged versions per run ({first_day}..{last_day}).  Used to test this module.
+RUN_DAY_SQL = (
+    "greatest(CASE WHEN ingested_at <= CAST(ingested_at AS DATE) + INTERVAL 23 HOUR "
+    "THEN CAST(ingested_at AS DATE) ELSE CAST(ingested_at AS DATE) + 1 END, DATE '{first_day}')"
+)
+STAGING_CTES_SQL = """
+typed_customers AS (
+  SELECT customer_id,
+    json_extract_string(raw_data, '$.firstName') AS first_name,
+    json_extract_string(raw_data, '$.lastName') AS last_name,
+    json_extract_string(raw_data, '$.email') AS email,
+    json_extract_string(raw_data, '$.phone') AS phone,
+    json_extract_string(raw_data, '$.address.address') AS shipping_address,
+    json_extract_string(raw_data, '$.address.city') AS city,
+    json_extract_string(raw_data, '$.address.state') AS state,
+    json_extract_string(raw_data, '$.address.country') AS country,
+    ingested_at, raw_data, RUN_DAY AS run_day
+  FROM raw_customers),
+typed_products AS (
+  SELECT product_id,
+    json_extract_string(raw_data, '$.title') AS product_name,
+    json_extract_string(raw_data, '$.brand') AS brand,
+    json_extract_string(raw_data, '$.category') AS category,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.price') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.stock') AS DECIMAL(38,6)), 0) AS BIGINT) AS stock_quantity,
+    json_extract_string(raw_data, '$.description') AS description,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.rating') AS DECIMAL(38,10)), 2) AS DECIMAL(3,2)) AS rating,
+    ingested_at, raw_data, RUN_DAY AS run_day
+  FROM raw_products),
+typed_orders AS (
+  SELECT json_extract_string(raw_data, '$.order_id') AS order_id,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.customer_id') AS DECIMAL(38,6)), 0) AS BIGINT) AS customer_id,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.product_id') AS DECIMAL(38,6)), 0) AS BIGINT) AS product_id,
+    json_extract_string(raw_data, '$.status') AS status,
+    json_extract_string(raw_data, '$.shipping_address') AS shipping_address,
+    TRY_CAST(json_extract_string(raw_data, '$.order_date') AS DATE) AS order_date,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.total_amount') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS total_amount,
+    ingested_at, raw_data, RUN_DAY AS run_day
+  FROM raw_orders),
+typed_returns AS (
+  SELECT json_extract_string(raw_data, '$.return_id') AS return_id,
+    json_extract_string(raw_data, '$.order_id') AS order_id,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.customer_id') AS DECIMAL(38,6)), 0) AS BIGINT) AS customer_id,
+    json_extract_string(raw_data, '$.reason') AS return_reason,
+    TRY_CAST(json_extract_string(raw_data, '$.return_date') AS DATE) AS return_date,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.refund_amount') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS refund_amount,
+    ingested_at, raw_data, RUN_DAY AS run_day
+  FROM raw_returns),
+typed_inventory AS (
+  SELECT snapshot_id,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.product_id') AS DECIMAL(38,6)), 0) AS BIGINT) AS product_id,
+    TRY_CAST(ROUND(TRY_CAST(json_extract_string(raw_data, '$.stock_level') AS DECIMAL(38,6)), 0) AS BIGINT) AS stock_level,
+    TRY_CAST(json_extract_string(raw_data, '$.snapshot_date') AS DATE) AS snapshot_date,
+    json_extract_string(raw_data, '$.warehouse_location') AS warehouse_location,
+    ingested_at, raw_data, RUN_DAY AS run_day
+  FROM raw_inventory),
+stg_customers AS (
+  SELECT customer_id, first_name, last_name, email, phone, shipping_address, city, state, country, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_customers WHERE ingested_at <= TIMESTAMP '{cutoff}') WHERE rn = 1),
+stg_products AS (
+  SELECT product_id, product_name, brand, category, price, stock_quantity, description, rating, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_products WHERE ingested_at <= TIMESTAMP '{cutoff}') WHERE rn = 1),
+stg_orders AS (
+  SELECT order_id, customer_id, product_id, status, shipping_address, order_date, total_amount, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_orders WHERE ingested_at <= TIMESTAMP '{cutoff}') WHERE rn = 1),
+stg_returns AS (
+  SELECT return_id, order_id, customer_id, return_reason, return_date, refund_amount, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_returns WHERE ingested_at <= TIMESTAMP '{cutoff}') WHERE rn = 1),
+stg_inventory AS (
+  SELECT snapshot_id, product_id, stock_level, snapshot_date, warehouse_location, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_inventory WHERE ingested_at <= TIMESTAMP '{cutoff}') WHERE rn = 1),
+ver_customers AS (
+  SELECT * EXCLUDE (rn, raw_data)
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, run_day ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_customers WHERE run_day <= DATE '{last_day}') WHERE rn = 1),
+ver_products AS (
+  SELECT * EXCLUDE (rn, raw_data)
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id, run_day ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_products WHERE run_day <= DATE '{last_day}') WHERE rn = 1),
+ver_orders AS (
+  SELECT * EXCLUDE (rn, raw_data)
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, run_day ORDER BY ingested_at DESC, raw_data DESC) AS rn
+        FROM typed_orders WHERE run_day <= DATE '{last_day}') WHERE rn = 1)
+""".replace("RUN_DAY", RUN_DAY_SQL)

@@ -212,3 +212,65 @@ def sat_after_runs(versions: DataFrame, sat: str, calendar: BatchCalendar) -> Da
 def writes_per_run(history: DataFrame) -> DataFrame:
     """Satellite rows written per run (new keys included): run time -> count."""
     return history.groupBy(F.col("load_date").alias("run_ts")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB) of the vault after every run, as CTEs over the staged
+# versions of ``staging.STAGING_CTES_SQL``.  Used to test this module.
+VAULT_CTES_SQL = """
+hub_customer AS (
+  SELECT md5(CAST(customer_id AS VARCHAR)) AS customer_hk, customer_id AS customer_bk,
+    min(run_day) + INTERVAL 23 HOUR AS load_date, 'DUMMYJSON_API' AS record_source
+  FROM ver_customers WHERE customer_id IS NOT NULL GROUP BY customer_id),
+hub_product AS (
+  SELECT md5(CAST(product_id AS VARCHAR)) AS product_hk, product_id AS product_bk,
+    min(run_day) + INTERVAL 23 HOUR AS load_date, 'DUMMYJSON_API' AS record_source
+  FROM ver_products WHERE product_id IS NOT NULL GROUP BY product_id),
+hub_order AS (
+  SELECT md5(order_id) AS order_hk, order_id AS order_bk,
+    min(run_day) + INTERVAL 23 HOUR AS load_date, 'ORDERS_API' AS record_source
+  FROM ver_orders WHERE order_id IS NOT NULL GROUP BY order_id),
+link_orders AS (
+  SELECT order_id, product_id, run_day, lead(run_day) OVER (PARTITION BY order_id ORDER BY run_day) AS next_run
+  FROM ver_orders WHERE order_id IS NOT NULL),
+link_pairs AS (
+  SELECT o.order_id, o.product_id, min(greatest(o.run_day, p.first_run)) AS first_run
+  FROM link_orders o
+  JOIN (SELECT product_id, min(run_day) AS first_run FROM ver_products WHERE product_id IS NOT NULL GROUP BY product_id) p
+    ON o.product_id = p.product_id
+  WHERE o.next_run IS NULL OR greatest(o.run_day, p.first_run) < o.next_run
+  GROUP BY o.order_id, o.product_id),
+lnk_order_product AS (
+  SELECT md5(md5(order_id) || md5(CAST(product_id AS VARCHAR))) AS order_product_hk, md5(order_id) AS order_hk,
+    md5(CAST(product_id AS VARCHAR)) AS product_hk, first_run + INTERVAL 23 HOUR AS load_date,
+    'ORDERS_API' AS record_source
+  FROM link_pairs),
+sat_customer_changes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS n, lag(hash_diff) OVER w AS prev FROM (
+      SELECT *, md5(coalesce(email, '') || coalesce(phone, '') || coalesce(shipping_address, '') || coalesce(city, '')
+                    || coalesce(state, '')) AS hash_diff
+      FROM ver_customers WHERE customer_id IS NOT NULL)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY run_day))
+  WHERE n = 1 OR hash_diff IS DISTINCT FROM prev),
+sat_customer_history AS (
+  SELECT md5(CAST(customer_id AS VARCHAR)) AS customer_hk, first_name, last_name, email, phone, shipping_address, city,
+    state, country, run_day + INTERVAL 23 HOUR AS load_date,
+    lead(run_day) OVER (PARTITION BY customer_id ORDER BY run_day) + INTERVAL 23 HOUR AS end_date,
+    'DUMMYJSON_API' AS record_source, hash_diff
+  FROM sat_customer_changes),
+sat_customer_details AS (SELECT * FROM sat_customer_history WHERE end_date IS NULL),
+sat_product_changes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS n, lag(hash_diff) OVER w AS prev FROM (
+      SELECT *, md5(product_name || CAST(price AS VARCHAR) || CAST(stock_quantity AS VARCHAR)) AS hash_diff
+      FROM ver_products WHERE product_id IS NOT NULL)
+    WINDOW w AS (PARTITION BY product_id ORDER BY run_day))
+  WHERE n = 1 OR hash_diff IS DISTINCT FROM prev),
+sat_product_history AS (
+  SELECT md5(CAST(product_id AS VARCHAR)) AS product_hk, product_name, brand, category, price, stock_quantity, rating,
+    run_day + INTERVAL 23 HOUR AS load_date,
+    lead(run_day) OVER (PARTITION BY product_id ORDER BY run_day) + INTERVAL 23 HOUR AS end_date,
+    'DUMMYJSON_API' AS record_source, hash_diff
+  FROM sat_product_changes),
+sat_product_details AS (SELECT * FROM sat_product_history WHERE end_date IS NULL)
+"""
