@@ -452,21 +452,31 @@ def _glob_file(root: str, name: str) -> str:
 def tpcds_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     """Replace and load the five typed warehouse tables and the reject list; report lines per table.
 
-    Tables are written below the session's shared checkpoint folder.
+    Each table's lines are parsed once (kept in memory or on local disk for
+    the two writes) and tables are written below the session's shared
+    checkpoint folder.
     """
+    from pyspark import StorageLevel
+
     from vaultmart.session import fresh_work_dir
 
     out = fresh_work_dir(spark, "tpcds")
     lines = _bulk(spark, root)
-    for table in delimited.LAYOUTS:
-        delimited.load_tolerant(lines, table).write.mode("overwrite").parquet(f"{out}/{table}")
-    delimited.rejected_lines(lines).write.mode("overwrite").parquet(f"{out}/rejected_lines")
+    rejects = []
+    for table, layout in delimited.LAYOUTS.items():
+        parsed = delimited.parse_lines(delimited.lines_of(lines, table), layout).persist(StorageLevel.MEMORY_AND_DISK)
+        delimited.keep_rows(parsed, ~F.col("__rejected"), [n for n, _, _ in layout]).write.mode("overwrite").parquet(
+            f"{out}/{table}"
+        )
+        rej = delimited.keep_rows(parsed.withColumn("table_name", F.lit(table)), F.col("__rejected"),
+                                  ["file_path", "line_no", "table_name", "line"])
+        rej.write.mode("overwrite").parquet(f"{out}/rejected_lines/table={table}")
+        parsed.unpersist()
+        rejects.append(table)
     loaded = {t: spark.read.parquet(f"{out}/{t}").count() for t in delimited.LAYOUTS}
-    rejected = spark.read.parquet(f"{out}/rejected_lines").groupBy("table_name").count()
-    rows = spark.createDataFrame(list(loaded.items()), "table_name string, loaded bigint")
-    return rows.join(rejected, "table_name", "left").select(
-        "table_name", "loaded", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rejected")
-    )
+    rejected = {t: spark.read.parquet(f"{out}/rejected_lines/table={t}").count() for t in rejects}
+    rows = [(t, loaded[t], rejected[t]) for t in delimited.LAYOUTS]
+    return spark.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
 
 
 def ingest_and_append(spark: SparkSession, root: str, raw_root: str, load_ts: dt.datetime = INGEST_LOAD_TS) -> DataFrame:

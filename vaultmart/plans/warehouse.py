@@ -50,7 +50,7 @@ class Warehouse:
 
     def staged(self, name: str) -> DataFrame:
         feed = staging.FEEDS[name]
-        return staging.stage(self.raw(feed.raw_table), feed)
+        return self._m(staging.stage(self.raw(feed.raw_table), feed))
 
     def versions(self, name: str) -> DataFrame:
         feed = staging.FEEDS[name]

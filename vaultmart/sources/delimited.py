@@ -102,20 +102,31 @@ def table_of(file_path: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, layout: list[tuple[str, str, int | None]]) -> DataFrame:
-    """Typed columns of every line plus ``__rejected`` (a field failed conversion or length)."""
-    fields = split_fields(F.col("line"), len(layout))
-    typed, bad = [], []
-    for field, (name, kind, length) in zip(fields, layout):
-        value = _convert(field, kind)
-        typed.append(value.alias(name))
-        problem = field.isNotNull() & value.isNull()
+    """Typed columns of every line plus ``__rejected`` (a field failed conversion or length).
+
+    The line is split once, the fields are taken from the split in a second
+    projection and converted in a third, so no field is split or converted
+    twice per line.
+    """
+    n = len(layout)
+    split = lines.select("file_path", "line_no", "line", F.split(F.col("line"), r"\|", -1).alias("__parts"))
+    fields = split.select(
+        "file_path", "line_no", "line",
+        *[F.nullif(F.get(F.col("__parts"), i), F.lit("")).alias(f"__f{i}") for i in range(n)],
+    )
+    typed = fields.select(
+        "file_path", "line_no", "line",
+        *[F.col(f"__f{i}") for i in range(n)],
+        *[_convert(F.col(f"__f{i}"), kind).alias(name) for i, (name, kind, _) in enumerate(layout)],
+    )
+    rejected = F.lit(False)
+    for i, (name, _, length) in enumerate(layout):
+        field = F.col(f"__f{i}")
+        problem = field.isNotNull() & F.col(name).isNull()
         if length is not None:
             problem = problem | (F.length(field) > length)
-        bad.append(problem)
-    rejected = F.lit(False)
-    for b in bad:
-        rejected = rejected | F.coalesce(b, F.lit(False))
-    return lines.select("file_path", "line_no", "line", *typed, rejected.alias("__rejected"))
+        rejected = rejected | problem
+    return typed.select("file_path", "line_no", "line", *[name for name, _, _ in layout], rejected.alias("__rejected"))
 
 
 def lines_of(lines: DataFrame, table: str) -> DataFrame:
@@ -123,21 +134,31 @@ def lines_of(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("file_path").startswith(f"{table}/"))
 
 
+def keep_rows(parsed: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` where ``keep`` holds, projected to ``columns``.
+
+    A plain filter on the reject flag would be pushed below the parsing
+    projections with every field's conversion inlined into it, evaluating the
+    split and the casts many times per line.  Emitting the kept row through a
+    zero-or-one element array keeps each conversion evaluated once.
+    """
+    row = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.explode(F.when(keep, row)).alias("__row")).select("__row.*")
+
+
 def load_tolerant(lines: DataFrame, table: str) -> DataFrame:
     """The typed rows of ``table`` that convert; identical lines each give a row."""
     layout = LAYOUTS[table]
     parsed = parse_lines(lines_of(lines, table), layout)
-    return parsed.where(~F.col("__rejected")).select(*[name for name, _, _ in layout])
+    return keep_rows(parsed, ~F.col("__rejected"), [name for name, _, _ in layout])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line of the five tables that the typed load rejects: file_path, line_no, table_name, line."""
     out = None
     for table, layout in LAYOUTS.items():
-        parsed = parse_lines(lines_of(lines, table), layout)
-        rej = parsed.where(F.col("__rejected")).select(
-            "file_path", "line_no", F.lit(table).alias("table_name"), "line"
-        )
+        parsed = parse_lines(lines_of(lines, table), layout).withColumn("table_name", F.lit(table))
+        rej = keep_rows(parsed, F.col("__rejected"), ["file_path", "line_no", "table_name", "line"])
         out = rej if out is None else out.unionByName(rej)
     return out
 
