@@ -373,7 +373,7 @@ def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     out = None
     for tables, suite in (
-        (wh.staging_tables(), suites.staging_suite(wh.as_of)),
+        (wh.staging_tables(materialized=True), suites.staging_suite(wh.as_of)),
         (_marts_checkpoint_tables(wh), suites.marts_suite(wh.as_of)),
     ):
         results = quality.evaluate_expectations(tables, suite)
@@ -438,8 +438,20 @@ def load_date_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Raw product and customer rows landed from the saved API pages (not yet appended)."""
-    return api.land_raw(api.explode_envelope(read_table(spark, root, "api_responses")), INGEST_LOAD_TS)
+    """Land the saved API pages into raw product and customer tables and return the landed rows.
+
+    The raw tables are created below the session's shared checkpoint folder
+    and appended to; the rows returned are read back from them.
+    """
+    from vaultmart.session import fresh_work_dir
+
+    raw_root = fresh_work_dir(spark, "landing")
+    ingest_and_append(spark, root, raw_root, INGEST_LOAD_TS)
+    products = spark.read.parquet(f"{raw_root}/raw_products").select(
+        F.lit("products").alias("feed"), F.col("product_id").alias("entity_id"), "raw_data", "ingested_at")
+    customers = spark.read.parquet(f"{raw_root}/raw_customers").select(
+        F.lit("customers").alias("feed"), F.col("customer_id").alias("entity_id"), "raw_data", "ingested_at")
+    return products.unionByName(customers)
 
 
 # --------------------------------------------------- jobs that write tables

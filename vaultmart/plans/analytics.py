@@ -27,6 +27,7 @@ from vaultmart.functions.numeric import exact_ratio_pct
 from vaultmart.operators.dedup import latest_per_key
 from vaultmart.operators.ranking import grouped_rank, ntile_from_position, prefix_sums
 from vaultmart.operators.sequence import sequence_metrics
+from vaultmart.session import materialize
 
 def order_sequence() -> list[Column]:
     """A customer's orders in date order (NULL dates last), then by order id."""
@@ -106,6 +107,8 @@ def customer_table(ob: DataFrame) -> DataFrame:
         F.datediff(newest, F.col("customer_last_order_date")).alias("customer_recency_days"),
         n_rows.alias("__n_rows"),
     )
+    # one row per customer, read by the rank and both quartile passes: written once
+    cust = materialize(cust)
     # dense rank over the distinct lifetime values
     values = cust.select(F.col("customer_lifetime_value").alias("v")).distinct()
     ranked = grouped_rank(values, [], "v", None, descending=True, nulls_first=True, out="customer_revenue_rank")
@@ -118,7 +121,7 @@ def customer_table(ob: DataFrame) -> DataFrame:
     m_start = prefix_sums(cust.select("customer_id", "customer_lifetime_value", "__n"), order_m, {"__m_start": F.col("__n")})
     cust = cust.join(f_start.select(_gk("customer_id").alias("__g1"), "__f_start"), _gk("customer_id") == F.col("__g1"), "left")
     cust = cust.join(m_start.select(_gk("customer_id").alias("__g2"), "__m_start"), _gk("customer_id") == F.col("__g2"), "left")
-    return cust.drop("__g1", "__g2", "__clv", "__n")
+    return materialize(cust.drop("__g1", "__g2", "__clv", "__n"))
 
 
 def customer_sequences(ob: DataFrame, with_customer_table: bool = True) -> DataFrame:
@@ -185,6 +188,8 @@ def product_table(ob: DataFrame, inventory_latest_df: DataFrame | None = None) -
         _null_if_key_null("product_id", F.col("__rev")).alias("product_revenue"),
         exact_ratio_pct(F.col("__ret"), F.col("__n")).alias("product_return_rate_pct"),
     )
+    # one row per product, read by both rank passes and the share: written once
+    prod = materialize(prod)
     values = prod.select(F.col("product_revenue").alias("v")).distinct()
     ranked = grouped_rank(values, [], "v", None, descending=True, nulls_first=True, out="product_revenue_rank")
     prod = prod.join(ranked.select(F.struct("v").alias("__gv"), "product_revenue_rank"),
@@ -206,7 +211,7 @@ def product_table(ob: DataFrame, inventory_latest_df: DataFrame | None = None) -
             "is_out_of_stock", "is_low_stock",
         )
         prod = prod.join(inv, F.col("__psk") == F.col("__isk"), "left").drop("__isk")
-    return prod.drop("__gc", "__cat_total", "__n", "__cat", "__psk")
+    return materialize(prod.drop("__gc", "__cat_total", "__n", "__cat", "__psk"))
 
 
 def product_day_table(ob: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Warehouse:
 
     def staged(self, name: str) -> DataFrame:
         feed = staging.FEEDS[name]
-        return self._m(staging.stage(self.raw(feed.raw_table), feed))
+        return staging.stage(self.raw(feed.raw_table), feed)
 
     def versions(self, name: str) -> DataFrame:
         feed = staging.FEEDS[name]
@@ -77,11 +77,13 @@ class Warehouse:
     def stg_inventory(self) -> DataFrame:
         return self.staged("stg_inventory")
 
-    def staging_tables(self) -> dict[str, DataFrame]:
-        return {
+    def staging_tables(self, materialized: bool = False) -> dict[str, DataFrame]:
+        """The four checked staging tables; ``materialized`` writes them once for checks that read them often."""
+        tables = {
             "stg_customers": self.stg_customers, "stg_products": self.stg_products,
             "stg_orders": self.stg_orders, "stg_returns": self.stg_returns,
         }
+        return {k: self._m(v) for k, v in tables.items()} if materialized else tables
 
     # ------------------------------------------------------------------ vault
     @cached_property

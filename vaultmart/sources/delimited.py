@@ -124,8 +124,8 @@ def parse_lines(lines: DataFrame, layout: list[tuple[str, str, int | None]]) ->
         field = F.col(f"__f{i}")
         problem = field.isNotNull() & F.col(name).isNull()
         if length is not None:
-            problem = problem | (F.length(field) > length)
-        rejected = rejected | problem
+            problem = problem | (field.isNotNull() & (F.length(field) > length))
+        rejected = rejected | F.coalesce(problem, F.lit(False))
     return typed.select("file_path", "line_no", "line", *[name for name, _, _ in layout], rejected.alias("__rejected"))
 
 
