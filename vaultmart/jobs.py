@@ -280,7 +280,7 @@ def _keyed(df: DataFrame, table: str) -> DataFrame:
 
 def test_not_null(spark: SparkSession, root: str) -> DataFrame:
     """One row per (tested column, staged row) holding NULL."""
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     out = None
     for table, cols in suites.STAGING_NOT_NULL.items():
         df = _keyed(st[table], table)
@@ -293,7 +293,7 @@ def test_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_unique(spark: SparkSession, root: str) -> DataFrame:
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     out = None
     for table, c in suites.STAGING_UNIQUE:
         rows = quality.unique_violations(st[table], c).select(
@@ -304,7 +304,7 @@ def test_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     out = None
     for table, c, values in suites.STAGING_ACCEPTED:
         rows = quality.accepted_values_violations(st[table], c, values).select(
@@ -315,7 +315,7 @@ def test_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_accepted_range(spark: SparkSession, root: str) -> DataFrame:
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     out = None
     for table, c in suites.STAGING_POSITIVE:
         t = quality.ModelTest(table, "accepted_range", c, min_value=0, inclusive=False)
@@ -328,7 +328,7 @@ def test_accepted_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_relationships(spark: SparkSession, root: str) -> DataFrame:
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     out = None
     for table, c, (ptable, pcol), _ in suites.STAGING_RELATIONSHIPS:
         rows = quality.relationship_orphans(st[table], c, st[ptable], pcol).select(
@@ -340,7 +340,7 @@ def test_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_test_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_model_tests(_wh(spark, root).staging_tables(), suites.staging_model_tests())
+    return quality.run_model_tests(_wh(spark, root).staging_tables(materialized=True), suites.staging_model_tests())
 
 
 def vault_model_tests(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +353,7 @@ def marts_model_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    res = quality.evaluate_expectations(wh.staging_tables(), suites.staging_suite(wh.as_of))
+    res = quality.evaluate_expectations(wh.staging_tables(materialized=True), suites.staging_suite(wh.as_of))
     return res.select("table_name", "rule_no", "column_name", "success", "unexpected_count")
 
 
@@ -384,7 +384,7 @@ def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct counts (HyperLogLog++, 1% target error) next to exact row counts."""
-    st = _wh(spark, root).staging_tables()
+    st = _wh(spark, root).staging_tables(materialized=True)
     cols = [("stg_products", "product_id"), ("stg_customers", "customer_id"), ("stg_customers", "email"),
             ("stg_orders", "order_id"), ("stg_returns", "return_id")]
     out = None

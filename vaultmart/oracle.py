@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.plans import analytics as A
-from vaultmart.plans import marts, snapshot, staging, vault
+from vaultmart.plans import marts, snapshot, staging, suites, vault
+from vaultmart.sources import delimited
 from vaultmart.plans.warehouse import SHOP_CALENDAR
 
 
@@ -91,4 +92,21 @@ def oracle_queries(calendar: BatchCalendar = SHOP_CALENDAR) -> dict[str, str]:
         "customer_segments_entity": A.CUSTOMER_SEGMENTS_ENTITY_SQL,
         "product_leaderboard_entity": A.PRODUCT_LEADERBOARD_ENTITY_SQL,
     }
-    return {name: with_ctes(sql, calendar) for name, sql in plain.items()}
+    plain.update({
+        "test_not_null": suites.not_null_rows_sql(),
+        "test_unique": suites.unique_violations_sql(),
+        "test_accepted_values": suites.accepted_values_violations_sql(),
+        "test_accepted_range": suites.accepted_range_rows_sql(),
+        "test_relationships": suites.relationship_orphans_sql(),
+    })
+    out = {name: with_ctes(sql, calendar) for name, sql in plain.items()}
+    # the bulk loads read only the bulk_lines view
+    out.update({
+        "load_store_sales": delimited.load_sql("store_sales"),
+        "load_tpcds_customer": delimited.load_sql("customer"),
+        "load_item": delimited.load_sql("item"),
+        "load_store_returns": delimited.load_sql("store_returns"),
+        "load_date_dim": delimited.load_sql("date_dim"),
+        "delimited_rejects": delimited.rejected_lines_sql(),
+    })
+    return out

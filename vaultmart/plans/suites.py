@@ -219,3 +219,39 @@ def marts_suite(as_of: dt.date) -> list[Expectation]:
         Expectation(OBT, 20, "contains_set", "order_value_tier", values=VALUE_TIER_VALUES),
     ]
     return suite
+
+
+# Reference SQL (DuckDB) of the staging test queries, over the staging CTEs.  Used to test the jobs.
+def not_null_rows_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({STAGING_KEYS[t]} AS VARCHAR) AS row_key "
+             f"FROM {t} WHERE {c} IS NULL" for t, cols in STAGING_NOT_NULL.items() for c in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+def unique_violations_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n_rows "
+             f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for t, c in STAGING_UNIQUE]
+    return "\nUNION ALL\n".join(parts)
+
+
+def accepted_values_violations_sql() -> str:
+    parts = []
+    for t, c, values in STAGING_ACCEPTED:
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS n_rows "
+                     f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) GROUP BY {c}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def accepted_range_rows_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({STAGING_KEYS[t]} AS VARCHAR) AS row_key, "
+             f"CAST({c} AS DECIMAL(10,2)) AS value FROM {t} WHERE {c} IS NOT NULL AND {c} <= 0"
+             for t, c in STAGING_POSITIVE]
+    return "\nUNION ALL\n".join(parts)
+
+
+def relationship_orphans_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, order_id AS row_key, {c} AS value FROM {t} "
+             f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"
+             for t, c, (pt, pc), _ in STAGING_RELATIONSHIPS]
+    return "\nUNION ALL\n".join(parts)

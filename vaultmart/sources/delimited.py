@@ -201,3 +201,43 @@ def read_delimited_dir(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.option("recursiveFileLookup", "true").text(base)
     path = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
     return df.select(path.alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB) of the tolerant load over a ``bulk_lines`` view, used to test this module.
+_SQL_PATTERNS = {"long": "[+-]?[0-9]+", "money": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+_SQL_TYPES = {"long": "BIGINT", "money": "DECIMAL(7,2)", "date": "DATE"}
+
+
+def parsed_lines_sql(table: str) -> str:
+    """DuckDB SELECT of every line of ``table`` with its typed columns and a ``rejected`` flag."""
+    layout = LAYOUTS[table]
+    fields = ",\n    ".join(f"NULLIF(p[{i + 1}], '') AS f{i}" for i in range(len(layout)))
+    typed, bad = [], []
+    for i, (name, kind, length) in enumerate(layout):
+        if kind == "text":
+            typed.append(f"f{i} AS {name}")
+        else:
+            typed.append(f"CASE WHEN regexp_full_match(f{i}, '{_SQL_PATTERNS[kind]}') "
+                         f"THEN TRY_CAST(f{i} AS {_SQL_TYPES[kind]}) END AS {name}")
+        cond = f"(f{i} IS NOT NULL AND {name} IS NULL)"
+        if length is not None:
+            cond += f" OR (f{i} IS NOT NULL AND length(f{i}) > {length})"
+        bad.append(cond)
+    return f"""
+SELECT *, ({' OR '.join(bad)}) AS rejected FROM (
+  SELECT file_path, line_no, line, {', '.join(f"f{i}" for i in range(len(layout)))}, {', '.join(typed)} FROM (
+    SELECT file_path, line_no, line,
+    {fields}
+    FROM (SELECT file_path, line_no, line, string_split(line, '|') AS p FROM bulk_lines
+          WHERE starts_with(file_path, '{table}/'))))"""
+
+
+def load_sql(table: str) -> str:
+    cols = ", ".join(name for name, _, _ in LAYOUTS[table])
+    return f"SELECT {cols} FROM ({parsed_lines_sql(table)}) WHERE NOT rejected"
+
+
+def rejected_lines_sql() -> str:
+    parts = [f"SELECT file_path, line_no, '{t}' AS table_name, line FROM ({parsed_lines_sql(t)}) WHERE rejected"
+             for t in LAYOUTS]
+    return "\nUNION ALL\n".join(parts)
