@@ -49,3 +49,13 @@ def test_files_round_trip(spark, workdir):
     loaded = delimited.load_tolerant(lines, "customer").orderBy("c_customer_sk").collect()
     assert [r.c_customer_sk for r in loaded] == [1, 2]
     assert loaded[0].c_email_address == "ann@example.test" and loaded[1].c_first_name is None
+
+
+def test_published_view_and_rebuilt_table(spark, workdir):
+    from vaultmart.sources.store import publish_view, rebuild_table
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    publish_view(df, "vm_test_view")
+    assert spark.sql("SELECT count(*) FROM vm_test_view").first()[0] == 2
+    rebuilt = rebuild_table(df.where("k = 1"), f"{workdir}/t")
+    assert rebuilt.count() == 1 and rebuild_table(df, f"{workdir}/t").count() == 2
