@@ -29,10 +29,6 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, SHOP_CALENDAR)
 
 
-def _order_rows(wh: Warehouse, df: DataFrame, *cols: str) -> DataFrame:
-    return df.select("order_id", "customer_id", *cols)
-
-
 # ------------------------------------------------------------------- staging
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -170,18 +166,29 @@ def _customer_metric_rows(spark: SparkSession, root: str) -> DataFrame:
     return ob.join(c, F.struct("customer_id") == F.col("__g"), "left")
 
 
+def _per_customer(ob: DataFrame, *aggs) -> DataFrame:
+    """Order rows joined once with one per-customer aggregate (NULL customers form one group)."""
+    agg = ob.groupBy("customer_id").agg(*aggs)
+    cols = [c for c in agg.columns if c != "customer_id"]
+    return ob.join(agg.select(F.struct("customer_id").alias("__g"), *cols), F.struct("customer_id") == F.col("__g"), "left")
+
+
 def customer_avg_order_value(spark: SparkSession, root: str) -> DataFrame:
-    return _customer_metric_rows(spark, root).select("order_id", "customer_id", "customer_avg_order_value")
+    rows = _per_customer(_wh(spark, root).orders_base, F.avg("total_amount").alias("customer_avg_order_value"))
+    return rows.select("order_id", "customer_id", "customer_avg_order_value")
 
 
 def customer_first_last_order(spark: SparkSession, root: str) -> DataFrame:
-    return _customer_metric_rows(spark, root).select(
-        "order_id", "customer_id", "customer_first_order_date", "customer_last_order_date"
-    )
+    rows = _per_customer(_wh(spark, root).orders_base, F.min("order_date").alias("customer_first_order_date"),
+                         F.max("order_date").alias("customer_last_order_date"))
+    return rows.select("order_id", "customer_id", "customer_first_order_date", "customer_last_order_date")
 
 
 def customer_recency(spark: SparkSession, root: str) -> DataFrame:
-    return _customer_metric_rows(spark, root).select("order_id", "customer_id", "customer_recency_days")
+    ob = _wh(spark, root).orders_base
+    newest = ob.agg(F.max("order_date")).scalar()
+    rows = _per_customer(ob, F.max("order_date").alias("__last"))
+    return rows.select("order_id", "customer_id", F.datediff(newest, F.col("__last")).alias("customer_recency_days"))
 
 
 def customer_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -253,11 +260,22 @@ def product_category_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
-    return _product_metric_rows(spark, root, ["product_return_rate_pct"])
+    from vaultmart.functions.numeric import exact_ratio_pct
+
+    ob = _wh(spark, root).orders_base
+    agg = ob.groupBy("product_id").agg(F.sum("is_returned").alias("__r"), F.count(F.lit(1)).alias("__n"))
+    rate = agg.select(F.struct("product_id").alias("__g"),
+                      exact_ratio_pct(F.col("__r"), F.col("__n")).alias("product_return_rate_pct"))
+    return ob.join(rate, F.struct("product_id") == F.col("__g"), "left").select(
+        "order_id", "product_id", "product_return_rate_pct")
 
 
 def product_30d_rolling_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _product_metric_rows(spark, root, ["product_30d_rolling_revenue"])
+    ob = _wh(spark, root).orders_base
+    day = analytics.product_day_table(ob).select(
+        F.struct("product_id", "order_date").alias("__g"), "product_30d_rolling_revenue")
+    return ob.join(day, F.struct("product_id", "order_date") == F.col("__g"), "left").select(
+        "order_id", "product_id", "product_30d_rolling_revenue")
 
 
 def product_performance_tier(spark: SparkSession, root: str) -> DataFrame:
