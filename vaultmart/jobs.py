@@ -192,7 +192,19 @@ def customer_recency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
-    return _customer_metric_rows(spark, root).select("order_id", "customer_id", "customer_revenue_rank")
+    """Dense rank of each row's customer lifetime value (NULL for unknown customers, ranked first)."""
+    from vaultmart.operators.ranking import grouped_rank
+
+    ob = _wh(spark, root).orders_base
+    clv = ob.groupBy("customer_id").agg(F.sum("total_amount").alias("__clv"))
+    clv = clv.select("customer_id", F.when(F.col("customer_id").isNull(), F.lit(None)).otherwise(F.col("__clv")).alias("v"))
+    ranked = grouped_rank(clv.select("v").distinct(), [], "v", None, descending=True, nulls_first=True,
+                          out="customer_revenue_rank")
+    per_customer = clv.join(ranked.select(F.struct("v").alias("__gv"), "customer_revenue_rank"),
+                            F.struct("v") == F.col("__gv"), "left")
+    keyed = per_customer.select(F.struct("customer_id").alias("__g"), "customer_revenue_rank")
+    return ob.join(keyed, F.struct("customer_id") == F.col("__g"), "left").select(
+        "order_id", "customer_id", "customer_revenue_rank")
 
 
 def _sequences(spark: SparkSession, root: str) -> DataFrame:
