@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vaultmart") -> SparkSession:
@@ -48,6 +48,18 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/vaultmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and return the written table.
+
+    For a layer that several later steps read: it is computed once, readers
+    scan only the columns they need, and a lost executor repeats work only from
+    here.  Readers that need the layer once should stay lazy instead.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Checkpoint ``df`` to the shared checkpoint folder and continue from the checkpoint.
 
