@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,31 +30,38 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[own], nodes[root[own]]
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of one partition by links to the smallest node of each component they form."""
+    both = [(np.asarray(b["a"]), np.asarray(b["b"])) for b in batches]
+    if both:
+        a, b = (np.concatenate(side) for side in zip(*both, strict=True))
+        nodes, roots = local_roots(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], ["a", "b"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a long, b long) that has a link to another node.
 
     The component is its smallest node.  Self links and NULLs are ignored,
-    repeated links do no harm, and no links give no rows.  Two steps
-    alternate until nothing changes: every node passes its smallest neighbour
-    to its larger ones, then to its smaller ones, so that each component
-    shrinks to a star around its smallest node in about log(size) rounds.
-    Each round's links are written to the shared work folder, which bounds
-    what a lost executor has to repeat.
+    repeated links do no harm, and no links give no rows.  Each task first
+    contracts the links it holds.  Then, until every node links only to a
+    smallest one, nodes pass their smallest neighbour to their larger ones and
+    after that to their smaller ones, which shrinks a component to a star in
+    about log(size) rounds.  Each round's links are written to the shared work
+    folder, which bounds what a lost executor has to repeat.
     """
-    edges = stored(
-        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    before = None
+    settled = lambda df: stored(df.distinct().mapInArrow(_contract, "a long, b long"), "links")
+    edges = settled(links.where("a <> b").select("a", "b"))
     while True:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
+            break
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        outward = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        outward = stored(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
         lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
-        inward = outward.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        edges = stored(inward.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        before = state
+        inward = outward.join(lowest, "a").where("b <> low").select("b", "low").toDF("a", "b")
+        edges = settled(inward.unionByName(lowest.toDF("a", "b")))
+    return edges.toDF("node", "component").unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
