@@ -3,7 +3,10 @@
 import os
 from decimal import Decimal
 
+import datetime as dt
+
 from vaultmart.sources import delimited
+from vaultmart.sources.store import TableStore
 
 
 def _lines(spark, rows):
@@ -33,10 +36,10 @@ def test_short_long_and_bad_rows(spark):
     assert counts["item"] == (3, 3) and counts["store_sales"] == (1, 0) and counts["date_dim"] == (0, 0)
 
 
-def test_preview_takes_first_fields_of_distinct_lines(spark):
+def test_preview_takes_first_fields_of_five_lines(spark):
     rows = [("store_sales/x.dat", i, f"{i % 3}|a||b") for i in range(1, 10)]
     out = delimited.preview(_lines(spark, rows)).collect()
-    assert len(out) == 3
+    assert len(out) == 5
     assert {(r.c0, r.c1, r.c2, r.c3, r.c4) for r in out} == {(str(i), "a", None, "b", None) for i in range(3)}
 
 
@@ -59,3 +62,14 @@ def test_published_view_and_rebuilt_table(spark, workdir):
     assert spark.sql("SELECT count(*) FROM vm_test_view").first()[0] == 2
     rebuilt = rebuild_table(df.where("k = 1"), f"{workdir}/t")
     assert rebuilt.count() == 1 and rebuild_table(df, f"{workdir}/t").count() == 2
+
+
+def test_a_new_load_takes_the_place_of_the_one_before(spark, workdir):
+    store = TableStore(spark, workdir)
+    lines = [("item/a.dat", i, f"{i}|bad" if i == 3 else f"{i}|") for i in range(1, 6)]
+    loads = []
+    for day, kept in ((1, lines + [("item/a.dat", 6, "x|")]), (2, lines[:2])):
+        report = delimited.replace_tables(_lines(spark, kept), store, dt.datetime(2026, 1, day))
+        loads.append({r.table_name: (r.loaded, r.rejected) for r in report.collect()})
+    assert loads[0]["item"] == (5, 1) and loads[1]["item"] == (2, 0) and loads[1]["store_sales"] == (0, 0)
+    assert sorted(r.i_item_sk for r in delimited.loaded_table(store, "item").collect()) == [1, 2]

@@ -157,15 +157,6 @@ def category_mom_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.category_mom_growth(analytics.category_monthly_revenue(_wh(spark, root).orders_base))
 
 
-def _customer_metric_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Order rows joined once with the customer-level table (lifetime value, average, dates, ranks)."""
-    ob = _wh(spark, root).orders_base
-    cust = analytics.customer_table(ob)
-    cols = [c for c in cust.columns if c != "customer_id"]
-    c = cust.select(F.struct("customer_id").alias("__g"), *cols)
-    return ob.join(c, F.struct("customer_id") == F.col("__g"), "left")
-
-
 def _per_customer(ob: DataFrame, *aggs) -> DataFrame:
     """Order rows joined once with one per-customer aggregate (NULL customers form one group)."""
     agg = ob.groupBy("customer_id").agg(*aggs)
@@ -492,33 +483,16 @@ def _glob_file(root: str, name: str) -> str:
 
 
 def tpcds_bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    """Replace and load the five typed warehouse tables and the reject list; report lines per table.
+    """Load the five typed warehouse tables anew, with their rejected lines; report lines per table.
 
-    Each table's lines are parsed once (kept in memory or on local disk for
-    the two writes) and tables are written below the session's shared
-    checkpoint folder.
+    The tables stand below the session's shared checkpoint folder, and each
+    load takes the place of the one before.
     """
-    from pyspark import StorageLevel
-
-    from vaultmart.session import fresh_work_dir
+    from vaultmart.session import checkpoint_base
+    from vaultmart.sources.store import TableStore
 
-    out = fresh_work_dir(spark, "tpcds")
-    lines = _bulk(spark, root)
-    rejects = []
-    for table, layout in delimited.LAYOUTS.items():
-        parsed = delimited.parse_lines(delimited.lines_of(lines, table), layout).persist(StorageLevel.MEMORY_AND_DISK)
-        delimited.keep_rows(parsed, ~F.col("__rejected"), [n for n, _, _ in layout]).write.mode("overwrite").parquet(
-            f"{out}/{table}"
-        )
-        rej = delimited.keep_rows(parsed.withColumn("table_name", F.lit(table)), F.col("__rejected"),
-                                  ["file_path", "line_no", "table_name", "line"])
-        rej.write.mode("overwrite").parquet(f"{out}/rejected_lines/table={table}")
-        parsed.unpersist()
-        rejects.append(table)
-    loaded = {t: spark.read.parquet(f"{out}/{t}").count() for t in delimited.LAYOUTS}
-    rejected = {t: spark.read.parquet(f"{out}/rejected_lines/table={t}").count() for t in rejects}
-    rows = [(t, loaded[t], rejected[t]) for t in delimited.LAYOUTS]
-    return spark.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
+    store = TableStore(spark, f"{checkpoint_base(spark)}/vaultmart/tpcds")
+    return delimited.replace_tables(_bulk(spark, root), store, dt.datetime.now())
 
 
 def ingest_and_append(spark: SparkSession, root: str, raw_root: str, load_ts: dt.datetime = INGEST_LOAD_TS) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.session import stored
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -25,11 +27,13 @@ def prefix_sums(
 
     ``order_by`` must order the rows totally (aggregate equal keys first).
     Output columns are named after the keys of ``sums``; sums are never NULL.
+    The rows are written once to the shared work folder: pass only needed columns.
     """
     n = _partitions(df, partitions)
     vals = {name: F.coalesce(expr, F.lit(0)) for name, expr in sums.items()}
     base = df.select("*", *[v.alias(f"__v_{k}") for k, v in vals.items()])
-    ranged = base.repartitionByRange(n, *order_by).withColumn("__part", F.spark_partition_id())
+    # the split is written, so that rows and offsets read the same one: a second split may draw other limits
+    ranged = stored(base.repartitionByRange(n, *order_by).withColumn("__part", F.spark_partition_id()), "ranges")
     local_w = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*", *[F.coalesce(F.sum(f"__v_{k}").over(local_w), F.lit(0)).alias(f"__l_{k}") for k in vals]

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.session import stored
+
 
 def sequence_metrics(
     df: DataFrame,
@@ -39,7 +41,8 @@ def sequence_metrics(
       next row, NULL on the first / last row.
     key_table: optional table with one row per ``key`` (NULL included) whose
       other columns are attached to every row of that key in the same join.
-    ``order_by`` must order each key's rows totally.
+    ``order_by`` must order each key's rows totally.  The rows are written once
+    to the shared work folder: pass only needed columns and join the rest after.
     """
     running = running or {}
     previous = previous or {}
@@ -52,8 +55,9 @@ def sequence_metrics(
         *[e.alias(f"__p_{name}") for name, e in previous.items()],
         *[e.alias(f"__f_{name}") for name, e in following.items()],
     )
-    ranged = base.repartitionByRange(n, F.col(key).asc_nulls_last(), *order_by).withColumn(
-        "__chunk", F.spark_partition_id()
+    # the split is written, so that rows and offsets read the same one: a second split may draw other limits
+    ranged = stored(
+        base.repartitionByRange(n, F.col(key).asc_nulls_last(), *order_by).withColumn("__chunk", F.spark_partition_id()), "chunks"
     )
     w = Window.partitionBy("__gk", "__chunk").orderBy(*order_by)
     w_all = Window.partitionBy("__gk", "__chunk")

@@ -27,7 +27,7 @@ from vaultmart.functions.numeric import exact_ratio_pct
 from vaultmart.operators.dedup import latest_per_key
 from vaultmart.operators.ranking import grouped_rank, ntile_from_position, prefix_sums
 from vaultmart.operators.sequence import sequence_metrics
-from vaultmart.session import materialize
+from vaultmart.session import stored
 
 def order_sequence() -> list[Column]:
     """A customer's orders in date order (NULL dates last), then by order id."""
@@ -108,7 +108,7 @@ def customer_table(ob: DataFrame) -> DataFrame:
         n_rows.alias("__n_rows"),
     )
     # one row per customer, read by the rank and both quartile passes: written once
-    cust = materialize(cust)
+    cust = stored(cust)
     # dense rank over the distinct lifetime values
     values = cust.select(F.col("customer_lifetime_value").alias("v")).distinct()
     ranked = grouped_rank(values, [], "v", None, descending=True, nulls_first=True, out="customer_revenue_rank")
@@ -121,17 +121,17 @@ def customer_table(ob: DataFrame) -> DataFrame:
     m_start = prefix_sums(cust.select("customer_id", "customer_lifetime_value", "__n"), order_m, {"__m_start": F.col("__n")})
     cust = cust.join(f_start.select(_gk("customer_id").alias("__g1"), "__f_start"), _gk("customer_id") == F.col("__g1"), "left")
     cust = cust.join(m_start.select(_gk("customer_id").alias("__g2"), "__m_start"), _gk("customer_id") == F.col("__g2"), "left")
-    return materialize(cust.drop("__g1", "__g2", "__clv", "__n"))
+    return stored(cust.drop("__g1", "__g2", "__clv", "__n"))
 
 
 def customer_sequences(ob: DataFrame, with_customer_table: bool = True) -> DataFrame:
-    """Order rows with the customer's sequence metrics (and, optionally, customer-level metrics).
+    """order_id, customer_id and the customer's sequence metrics per order (optionally, customer-level metrics too).
 
-    Adds customer_order_sequence, days_since_last_order, next_order_date,
+    Only the columns that these need are carried along.  Adds customer_order_sequence, days_since_last_order, next_order_date,
     customer_running_revenue and customer_running_return_count.
     """
     seq = sequence_metrics(
-        ob,
+        ob.select("order_id", "customer_id", "order_date", "total_amount", "is_returned"),
         "customer_id",
         order_sequence(),
         running={
@@ -143,7 +143,8 @@ def customer_sequences(ob: DataFrame, with_customer_table: bool = True) -> DataF
         seq_col="customer_order_sequence",
         key_table=customer_table(ob) if with_customer_table else None,
     )
-    return seq.withColumn("days_since_last_order", F.datediff(F.col("order_date"), F.col("__prev_date"))).drop("__prev_date")
+    return seq.withColumn("days_since_last_order", F.datediff(F.col("order_date"), F.col("__prev_date"))).drop(
+        "__prev_date", "order_date", "total_amount", "is_returned")
 
 
 def rfm_quartiles(rows: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def rfm_quartiles(rows: DataFrame) -> DataFrame:
 
 
 def with_customer_metrics(ob: DataFrame) -> DataFrame:
-    """Order rows with every customer metric, quartiles and the RFM segment."""
+    """order_id, customer_id, every customer metric, quartiles and the RFM segment per order."""
     rows = rfm_quartiles(customer_sequences(ob, with_customer_table=True))
     return rows.withColumn(
         "customer_segment",
@@ -189,7 +190,7 @@ def product_table(ob: DataFrame, inventory_latest_df: DataFrame | None = None) -
         exact_ratio_pct(F.col("__ret"), F.col("__n")).alias("product_return_rate_pct"),
     )
     # one row per product, read by both rank passes and the share: written once
-    prod = materialize(prod)
+    prod = stored(prod)
     values = prod.select(F.col("product_revenue").alias("v")).distinct()
     ranked = grouped_rank(values, [], "v", None, descending=True, nulls_first=True, out="product_revenue_rank")
     prod = prod.join(ranked.select(F.struct("v").alias("__gv"), "product_revenue_rank"),
@@ -211,7 +212,7 @@ def product_table(ob: DataFrame, inventory_latest_df: DataFrame | None = None) -
             "is_out_of_stock", "is_low_stock",
         )
         prod = prod.join(inv, F.col("__psk") == F.col("__isk"), "left").drop("__isk")
-    return materialize(prod.drop("__gc", "__cat_total", "__n", "__cat", "__psk"))
+    return stored(prod.drop("__gc", "__cat_total", "__n", "__cat", "__psk"))
 
 
 def product_day_table(ob: DataFrame) -> DataFrame:
@@ -345,7 +346,8 @@ def obt_orders(ob: DataFrame, stg_returns: DataFrame, fact_inv: DataFrame) -> Da
     Return details come from the order's latest return (by date, then id), so
     an order with several returns still gives one row.
     """
-    rows = with_customer_metrics(ob)
+    metrics = with_customer_metrics(ob).drop("customer_id").withColumnRenamed("order_id", "__moid")
+    rows = ob.join(metrics, F.col("order_id").eqNullSafe(F.col("__moid")), "left").drop("__moid")
     rows = with_product_metrics(rows, ob, inventory_latest(fact_inv))
     from vaultmart.plans.marts import latest_return_per_order
 

@@ -4,8 +4,8 @@ The vault and snapshot are the state after every run of the calendar,
 computed in one set-based pass (see ``vault`` and ``snapshot``) rather than by
 replaying the runs.  Staging, dimensions, facts and the wide table are
 rebuilt in full by each run, so after the last run they depend only on the
-raw rows that run sees.  Properties are plain lazy DataFrames; nothing runs
-until an action.
+raw rows.  Layers that several later steps read are written once when they are
+first asked for; the others are lazy.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.plans import analytics, marts, snapshot, staging, vault
-from vaultmart.session import materialize as _materialize
+from vaultmart.session import stored
 from vaultmart.sources.raw import read_raw
 
 # the shop's daily batch calendar: one run per day at 23:00, an hour after each batch lands
@@ -37,7 +37,7 @@ class Warehouse:
         self._raw: dict[str, DataFrame] = {}
 
     def _m(self, df: DataFrame) -> DataFrame:
-        return _materialize(df) if self.materialize else df
+        return stored(df, "layer") if self.materialize else df
 
     @property
     def as_of(self) -> dt.date:
@@ -45,7 +45,7 @@ class Warehouse:
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.root, table, cutoff=self.calendar.last_run_time)
+            self._raw[table] = read_raw(self.spark, self.root, table)
         return self._raw[table]
 
     def staged(self, name: str) -> DataFrame:
@@ -54,7 +54,8 @@ class Warehouse:
 
     def versions(self, name: str) -> DataFrame:
         feed = staging.FEEDS[name]
-        return staging.run_versions(self.raw(feed.raw_table), feed, self.calendar)
+        raw = read_raw(self.spark, self.root, feed.raw_table, cutoff=self.calendar.last_run_time)
+        return staging.run_versions(raw, feed, self.calendar)
 
     # ---------------------------------------------------------------- staging
     @cached_property

@@ -58,24 +58,3 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     path = fresh_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize(df):
-    """Checkpoint ``df`` to the shared checkpoint folder and continue from the checkpoint.
-
-    Cuts the lineage of a layer that several later steps read, so they do not
-    each recompute it, and so a lost executor only recomputes from here.  The
-    frame is cached while the checkpoint is written, so its plan runs once.
-    Without a shared folder the frame is returned unchanged: correct, but the
-    layer is recomputed by each reader.
-    """
-    from pyspark import StorageLevel
-
-    try:
-        checkpoint_base(df.sparkSession)
-    except ValueError:
-        return df
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out

@@ -10,9 +10,13 @@ no shuffle, and the work spreads over the input splits.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.sources.store import TableStore
+
 # Column layouts of the five warehouse tables, in file order:
 # (name, type, declared length for text columns).  Types: "long", "money"
 # (decimal(7,2)), "date", "text".
@@ -178,20 +182,43 @@ def load_counts(lines: DataFrame) -> DataFrame:
 
 
 def preview(lines: DataFrame, table: str = "store_sales", n_cols: int = 5, n_rows: int = 5) -> DataFrame:
-    """The first ``n_cols`` fields of ``n_rows`` distinct lines, as text, by position.
+    """The first ``n_cols`` fields of ``n_rows`` lines, or of all if there are fewer, as text, by position.
 
-    Which lines appear is not fixed.  A small head of the input is tried first;
-    only when it holds too few distinct lines is the whole table deduplicated.
+    Which lines appear is not fixed.
     """
-    subset = lines_of(lines, table).select("line")
-    head = subset.limit(max(100, n_rows * 20)).distinct()
-    if head.count() >= n_rows:
-        chosen = head.limit(n_rows)
-    else:
-        chosen = subset.distinct().limit(n_rows)
+    chosen = lines_of(lines, table).select("line").limit(n_rows)
     return chosen.select(*[f.alias(f"c{i}") for i, f in enumerate(split_fields(F.col("line"), n_cols))])
 
 
+def replace_tables(lines: DataFrame, store: TableStore, run: dt.datetime) -> DataFrame:
+    """Load all typed tables anew as version ``run`` of ``store`` and report lines loaded and rejected per table.
+
+    Each table's lines are parsed once; kept and rejected ones go to two parts
+    of one write.  ``loaded_table`` and ``loaded_rejects`` read the newest load
+    only, so that earlier lines do not stay.
+    """
+    rows = []
+    for table, layout in LAYOUTS.items():
+        parsed = parse_lines(lines_of(lines, table), layout)
+        source = [F.when(F.col("__rejected"), F.col(c)).alias(c) for c in ("file_path", "line_no", "line")]
+        found = parsed.select(F.array(F.struct(*source, *[name for name, _, _ in layout], F.col("__rejected").alias("rejected"))).alias("r"))
+        store.write(table, run, found.select(F.inline("r")), "rejected")
+        written = store.latest(table)
+        counts = dict(written.groupBy("rejected").count().collect()) if "rejected" in written.columns else {}
+        rows.append((table, counts.get(False, 0), counts.get(True, 0)))
+    return lines.sparkSession.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
+
+
+def loaded_table(store: TableStore, table: str) -> DataFrame:
+    """The typed rows of ``table`` as of the newest load."""
+    return store.latest(table).where("not rejected").select(*[name for name, _, _ in LAYOUTS[table]])
+
+
+def loaded_rejects(store: TableStore, table: str) -> DataFrame:
+    """The lines of ``table`` that the newest load rejected."""
+    return store.latest(table).where("rejected").select("file_path", "line_no", F.lit(table).alias("table_name"), "line")
+
+
 def read_delimited_dir(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the bulk files below ``root`` (``<table>/<file>``), as file_path and line.
 

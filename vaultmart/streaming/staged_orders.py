@@ -1,16 +1,12 @@
 """Keep the latest staged version of every order while raw order rows stream in.
 
-A Structured Streaming aggregation keeps, per payload order id, the newest
-raw row seen so far: greatest ``ingested_at``, then greatest JSON text.  The
-maximum does not depend on arrival order, so late rows are never dropped, an
-older row never replaces a newer one and exact repeats change nothing.  The
-state lives in the query's checkpoint, so a restarted query continues where
-it stopped.
-
-Each micro-batch emits only the orders whose newest row changed and upserts
-them into the staged-orders table, stored merge-on-read: the batch's rows go
-to their own folder ``batch=<id>`` (overwritten if the batch is replayed after
-a failure) and readers keep the newest row per order across folders.
+Each micro-batch keeps, per payload order id, its newest raw row: greatest
+``ingested_at``, then greatest JSON text.  The batch's rows go to their own
+folder ``batch=<id>`` (overwritten if the batch is replayed after a failure),
+and readers keep the newest row per order across folders.  That maximum does
+not depend on arrival order, so late rows are never dropped, an older row
+never replaces a newer one and exact repeats change nothing.  The stream keeps
+no state besides its place in the source.
 """
 
 from __future__ import annotations
@@ -31,13 +27,6 @@ def _order_key(raw: DataFrame) -> DataFrame:
     return extract_fields(raw, "raw_data", key_spec, keep=["raw_data", "ingested_at"])
 
 
-def newest_per_order(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: order_id -> newest (ingested_at, raw_data)."""
-    keyed = _order_key(raw_stream)
-    agg = keyed.groupBy("order_id").agg(F.max(F.struct("ingested_at", "raw_data")).alias("newest"))
-    return agg.select("order_id", F.col("newest.ingested_at").alias("ingested_at"), F.col("newest.raw_data").alias("raw_data"))
-
-
 def start(
     spark: SparkSession,
     source: str,
@@ -50,12 +39,12 @@ def start(
     reader = spark.readStream.schema(RAW_ORDERS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    newest = newest_per_order(reader.parquet(source))
+    orders = _order_key(reader.parquet(source)).select("order_id", "ingested_at", "raw_data")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+        latest_per_key(batch, ["order_id"], staging.newest_first()).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
-    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
+    writer = orders.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
