@@ -7,8 +7,25 @@ from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+#: Signs that end a word and are a piece of their own in every pre-tokenizer.
+SIGNS = ".,;:!?"
+#: Byte-level vocabularies write white space, control and unassigned bytes as characters from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _SHOWN)}
+
 #: Words that are remembered by a worker before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
+
+
+def _spaced(word: str) -> str:
+    """A word after a space, as byte-level models read it."""
+    return "Ġ" + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))
+
+
+def _lowered(word: str) -> str:
+    """A word as byte-level models read it that ignore case and white space."""
+    word = word.lower()
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,7 +40,8 @@ def encoder(path: str) -> Callable[[Iterable[str | None]], list[bytes]]:
     For vocabularies that never join characters across a single space, which
     holds for byte-level and word-level pre-tokenizers: a text is then the sum
     of its words, each with the space before it.  Texts with two spaces in a row
-    are encoded whole.  No special ids are added, and the names of special
+    are encoded whole.  Words of Latin letters go straight to the vocabulary's
+    merges if trial words show that this gives the same ids.  No special ids are added, and the names of special
     tokens inside a text are ordinary text.  NULL counts as empty.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores of a worker belong to its other tasks
@@ -36,6 +54,22 @@ def encoder(path: str) -> Callable[[Iterable[str | None]], list[bytes]]:
     def encode(texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    model = tokenizer.model
+    trial = ["the", "Éternité", "straße", "WORDS", "xqzjk"]
+    merged = lambda shown: array("I", [token.id for token in model.tokenize(shown)]).tobytes()
+    shown = next((f for f in (_spaced, _lowered) if [merged(f(w)) for w in trial] == encode([" " + w for w in trial])), None)
+    signs = dict(zip(["", *SIGNS], encode(["", *SIGNS]), strict=True))
+
+    def learn(words: list[str]) -> None:
+        others = []
+        for word in words:
+            stem, sign = (word[:-1], word[-1]) if word and word[-1] in SIGNS else (word, "")
+            if shown and stem.isalpha() and max(stem) < "\u0130":
+                known[word] = merged(shown(stem)) + signs[sign]
+            else:
+                others.append(word)
+        known.update(zip(others, encode([" " + word for word in others]), strict=True))
+
     def ids(texts: Iterable[str | None]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
@@ -52,8 +86,7 @@ def encoder(path: str) -> Callable[[Iterable[str | None]], list[bytes]]:
             parts.append((len(out), rest))
             new.update(rest)
             out.append(b"")
-        missing = list(new.difference(known))
-        known.update(zip(missing, encode([" " + word for word in missing]), strict=True))
+        learn(list(new.difference(known)))
         for (i, _), value in zip(whole, encode([text for _, text in whole]), strict=True):
             out[i] = value
         for i, rest in parts:
