@@ -24,6 +24,8 @@ from vaultmart.session import stored
 
 #: Items of one group that are compared in one task; larger groups are compared block by block.
 BLOCK = 512
+#: Values that are hashed together.
+CACHED = 1 << 16
 #: Bands as (bucket, band keys, items), or links found early as (bucket, left items, right items, linked).
 PACKED = "bucket int, keys binary, items binary, linked boolean"
 
@@ -35,17 +37,22 @@ def band_count(percent: int, rows: int, missed: float = 1e-6) -> int:
 
 def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """MinHash band keys, one row per set; no set may be empty.  Repeated values do no harm."""
-    short = (values >> np.uint64(32)).astype(np.uint32)
     factors = (seeds(bands * rows, 4) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     keys = np.empty((len(offsets) - 1, bands), np.uint64)
-    starts = offsets[:-1]
-    scratch = np.empty_like(short)
-    for band in range(bands):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for factor in factors[band * rows : (band + 1) * rows]:
+    first = 0
+    while first < len(keys):  # runs of sets that stay in the processor's cache
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CACHED, "right")) - 1)
+        short = (values[offsets[first] : offsets[end]] >> np.uint64(32)).astype(np.uint32)
+        starts, scratch = offsets[first:end] - offsets[first], np.empty_like(short)
+        lowest = np.empty((len(factors), end - first), np.uint64)
+        for i, factor in enumerate(factors):
             np.multiply(short, factor, out=scratch)
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(scratch, starts))
-        keys[:, band] = key
+            lowest[i] = np.minimum.reduceat(scratch, starts)
+        key = np.arange(1, bands + 1, dtype=np.uint64)[:, None]
+        for own in lowest.reshape(bands, rows, -1).transpose(1, 0, 2):
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + own)
+        keys[first:end] = key.T
+        first = end
     return keys
 
 
