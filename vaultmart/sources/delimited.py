@@ -193,18 +193,17 @@ def preview(lines: DataFrame, table: str = "store_sales", n_cols: int = 5, n_row
 def replace_tables(lines: DataFrame, store: TableStore, run: dt.datetime) -> DataFrame:
     """Load all typed tables anew as version ``run`` of ``store`` and report lines loaded and rejected per table.
 
-    Each table's lines are parsed once; kept and rejected ones go to two parts
-    of one write.  ``loaded_table`` and ``loaded_rejects`` read the newest load
+    Each table's lines are parsed once; kept and rejected ones are written
+    together and told apart by a flag.  ``loaded_table`` and ``loaded_rejects`` read the newest load
     only, so that earlier lines do not stay.
     """
     rows = []
     for table, layout in LAYOUTS.items():
         parsed = parse_lines(lines_of(lines, table), layout)
         source = [F.when(F.col("__rejected"), F.col(c)).alias(c) for c in ("file_path", "line_no", "line")]
-        found = parsed.select(F.array(F.struct(*source, *[name for name, _, _ in layout], F.col("__rejected").alias("rejected"))).alias("r"))
-        store.write(table, run, found.select(F.inline("r")), "rejected")
-        written = store.latest(table)
-        counts = dict(written.groupBy("rejected").count().collect()) if "rejected" in written.columns else {}
+        found = parsed.select(*source, *[name for name, _, _ in layout], F.col("__rejected").alias("rejected"))
+        store.write(table, run, found)
+        counts = dict(store.latest(table).groupBy("rejected").count().collect())
         rows.append((table, counts.get(False, 0), counts.get(True, 0)))
     return lines.sparkSession.createDataFrame(rows, "table_name string, loaded bigint, rejected bigint")
 
