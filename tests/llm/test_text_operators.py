@@ -71,6 +71,12 @@ def test_contamination_equals_brute_force(spark):
     assert contamination(table.where("doc_id > 99"), benchmark).count() == 0
 
 
+def test_items_whose_words_are_missing_do_no_harm(spark):
+    docs = spark.createDataFrame([(1, "alpha beta gamma"), (2, "delta")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "alpha beta"), (2, "beta unknown gamma")], "item_id long, text string")
+    assert {r.doc_id: (r.n_hit, r.n_items) for r in contamination(docs, items).collect()} == {1: (2, 1), 2: (0, 0)}
+
+
 def test_proximity_allows_words_to_move(spark):
     docs = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "alpha beta x gamma delta"), (3, "alpha x x x beta gamma delta")], "doc_id long, text string")
     item = spark.createDataFrame([("q", "alpha beta gamma delta")], "item_id string, text string")

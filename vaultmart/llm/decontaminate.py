@@ -117,9 +117,11 @@ def _search(batches: Iterator[pa.RecordBatch], names: list[str], windows: list[t
             number = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
             known = (terms[number] == words).all(axis=1)
             number, item = number[known], owners[known]
+            if not len(number):
+                continue
             rarest = np.argsort(count[number], axis=1, kind="stable")
-            anchors = count[np.take_along_axis(number, rarest[:, :1], 1)[:, 0]] if len(number) else np.zeros(0, np.int64)
-            cuts = np.searchsorted(np.cumsum(anchors), np.arange(0, anchors.sum() + 1, 1_000_000), "right") if len(anchors) else []
+            anchors = count[np.take_along_axis(number, rarest[:, :1], 1)[:, 0]]
+            cuts = np.searchsorted(np.cumsum(anchors), np.arange(0, anchors.sum() + 1, 1_000_000), "right")
             for i, j in zip(cuts, [*cuts[1:], len(anchors)], strict=True):
                 if j == i:
                     continue
