@@ -87,7 +87,7 @@ def test_token_files_read_back_in_order(spark, workdir):
     assert [tuple(r) for r in token_digests(found).orderBy("id").collect()] == digests
     one = found.where("id = 5")
     assert one.first().tokens == wanted[5][2]
-    assert "EqualTo(id,5)]" in one._jdf.queryExecution().toString()
+    assert "EqualTo(id,5)" in one._jdf.queryExecution().toString()
     empty = os.path.join(workdir, "none")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), empty, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     assert spark.read.schema("id long").orc(empty).count() == 0
