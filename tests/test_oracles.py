@@ -13,14 +13,15 @@ from helpers import bag
 from vaultmart import jobs
 from vaultmart.oracle import oracle_queries
 
-RAW = ["raw_customers", "raw_products", "raw_orders", "raw_returns", "raw_inventory", "bulk_lines"]
+RAW = ["raw_customers", "raw_products", "raw_orders", "raw_returns", "raw_inventory", "bulk_lines", "late_deliveries"]
 QUERIES = sorted(oracle_queries())
 # a cross-section over every layer, also run on the table copy with odd rows
 ODD_SUBSET = ["stg_customers", "stg_orders", "stg_products", "lnk_order_product", "sat_product_details",
               "customer_snapshot", "orders_base", "customer_running_revenue", "rfm_quartiles",
               "product_category_share", "product_30d_rolling_revenue", "customer_revenue_rank",
               "product_rank_in_category", "category_mom_growth", "test_not_null",
-              "test_relationships", "delimited_rejects", "load_item"]
+              "test_relationships", "delimited_rejects", "load_item", "reconcile_returns", "store_channel_report",
+              "merge_late_deliveries", "revenue_restatements"]
 
 
 def _duck(root):

@@ -9,15 +9,16 @@ Tables "after the last daily run" use the shop calendar of
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.operators import quality
-from vaultmart.plans import analytics, suites
+from vaultmart.plans import analytics, late, reports, suites
 from vaultmart.plans.warehouse import SHOP_CALENDAR, Warehouse
 from vaultmart.sources import api, delimited
-from vaultmart.sources.raw import read_table
+from vaultmart.sources.raw import raw_feeds, read_raw, read_table
 
 # load time of the catalogue landing job
 INGEST_LOAD_TS = dt.datetime(2026, 8, 2, 22, 0, 0)
@@ -293,6 +294,42 @@ def product_leaderboard_entity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.product_leaderboard_entity(_wh(spark, root).orders_base)
 
 
+# ------------------------------------------------------------------- reports
+
+def reconcile_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Every return that does not fit its order, with the reason and the amount refunded too much."""
+    from vaultmart.session import stored
+
+    wh = _wh(spark, root)
+    returns = stored(wh.stg_returns.select("return_id", "order_id", "customer_id", "return_date", "refund_amount"), "returns")
+    return reports.reconcile_returns(returns, wh.stg_orders)
+
+
+def store_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly store sales, returns and profit by item category, from the bulk files."""
+    return reports.store_channel_report(*[
+        delimited.load_tolerant(_bulk(spark, root), table) for table in ("store_sales", "store_returns", "item", "date_dim")])
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's published revenue changed from run to run, late orders included."""
+    orders = read_raw(spark, root, "raw_orders").unionByName(late.late_rows(read_raw(spark, root, "late_deliveries"), "orders"))
+    return late.revenue_restatements(orders, SHOP_CALENDAR)
+
+
+def merge_late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Append late records to their raw logs and report what the next run picks up from them.
+
+    The records land below the session's shared checkpoint folder, beside the
+    logs that the nightly loader writes, which stay as they are.
+    """
+    from vaultmart.session import fresh_work_dir
+
+    delivered = read_raw(spark, root, "late_deliveries")
+    arrived = late.append_late(delivered, fresh_work_dir(spark, "late"))
+    return late.delivery_report(raw_feeds(spark, root), arrived, delivered, SHOP_CALENDAR)
+
+
 # ------------------------------------------------------------------- quality
 
 def _keyed(df: DataFrame, table: str) -> DataFrame:
@@ -390,7 +427,13 @@ def marts_checkpoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine records of the last run's staging and marts checkpoints."""
+    """Append the failures of the last run's staging and marts checkpoints to the quarantine table; return them.
+
+    The table stands below the session's shared checkpoint folder and is
+    created by the first append.  Each call adds its own rows.
+    """
+    from vaultmart.session import checkpoint_base
+
     wh = _wh(spark, root)
     out = None
     for tables, suite in (
@@ -400,7 +443,9 @@ def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
         results = quality.evaluate_expectations(tables, suite)
         q = quality.quarantine_records(tables, suite, results, LAST_RUN_ID)
         out = q if out is None else out.unionByName(q)
-    return out
+    path = f"{checkpoint_base(spark)}/vaultmart/quarantine/call={uuid.uuid4().hex}"
+    out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.plans import analytics as A
-from vaultmart.plans import marts, snapshot, staging, suites, vault
+from vaultmart.plans import late, marts, reports, snapshot, staging, suites, vault
 from vaultmart.sources import delimited
 from vaultmart.plans.warehouse import SHOP_CALENDAR
 
@@ -91,6 +91,7 @@ def oracle_queries(calendar: BatchCalendar = SHOP_CALENDAR) -> dict[str, str]:
         "product_performance_tier": A.PRODUCT_PERFORMANCE_TIER_SQL,
         "customer_segments_entity": A.CUSTOMER_SEGMENTS_ENTITY_SQL,
         "product_leaderboard_entity": A.PRODUCT_LEADERBOARD_ENTITY_SQL,
+        "reconcile_returns": reports.RECONCILE_RETURNS_SQL,
     }
     plain.update({
         "test_not_null": suites.not_null_rows_sql(),
@@ -100,7 +101,7 @@ def oracle_queries(calendar: BatchCalendar = SHOP_CALENDAR) -> dict[str, str]:
         "test_relationships": suites.relationship_orphans_sql(),
     })
     out = {name: with_ctes(sql, calendar) for name, sql in plain.items()}
-    # the bulk loads read only the bulk_lines view
+    # these state their own CTEs
     out.update({
         "load_store_sales": delimited.load_sql("store_sales"),
         "load_tpcds_customer": delimited.load_sql("customer"),
@@ -108,5 +109,8 @@ def oracle_queries(calendar: BatchCalendar = SHOP_CALENDAR) -> dict[str, str]:
         "load_store_returns": delimited.load_sql("store_returns"),
         "load_date_dim": delimited.load_sql("date_dim"),
         "delimited_rejects": delimited.rejected_lines_sql(),
+        "store_channel_report": reports.STORE_CHANNEL_REPORT_SQL,
+        "merge_late_deliveries": late.delivery_report_sql(),
+        "revenue_restatements": late.REVENUE_RESTATEMENTS_SQL,
     })
     return out
