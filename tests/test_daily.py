@@ -158,8 +158,9 @@ def test_history_semantics(spark, raw_root):
     # the same-time tie goes to the greater payload text
     c3 = wh.stg_customers.where(F.col("customer_id") == 3).first()
     assert c3 is not None
-    # rows after the last run are not staged
-    assert wh.stg_customers.where(F.col("customer_id") == 5).count() == 0
+    # a row that arrived after the last run is staged, but no run has loaded it into the vault yet
+    assert wh.stg_customers.where(F.col("customer_id") == 5).count() == 1
+    assert wh.hub_customer.where(F.col("customer_hk") == F.md5(F.lit("5"))).count() == 0
 
 
 def test_link_waits_for_the_product_and_follows_product_changes(spark, raw_root):

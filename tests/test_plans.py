@@ -3,6 +3,7 @@
 import re
 
 from conftest import data_dir
+from vaultmart.operators.ranking import grouped_rank
 from vaultmart.plans import analytics
 from vaultmart.plans.warehouse import Warehouse
 
@@ -15,7 +16,8 @@ def test_staging_reads_two_columns_and_limits_per_key_before_the_shuffle(spark):
     wh = Warehouse(spark, str(data_dir() / "sf0.001"), materialize=False)
     plan = _plan(wh.stg_orders)
     assert plan.count("WindowGroupLimit") >= 2  # partial before the exchange, final after it
-    assert "LessThanOrEqual(ingested_at" in plan  # arrival cut-off reaches the Parquet scan
+    assert "LessThanOrEqual(ingested_at" not in plan  # every row that has arrived is staged
+    assert "LessThanOrEqual(ingested_at" in _plan(wh.versions("stg_orders"))  # the runs' cut-off reaches the Parquet scan
     assert re.search(r"ReadSchema: struct<raw_data:string,ingested_at:timestamp_ntz>", wh.stg_orders._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
 
@@ -25,5 +27,9 @@ def test_wide_table_has_no_python_and_no_nested_loop_join(spark):
     plan = _plan(analytics.obt_orders(wh.orders_base, wh.stg_returns, wh.fact_inventory))
     for op in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert op not in plan
-    # global ranks and tiles are range-partitioned prefix sums, not single-partition windows over order rows
-    assert "rangepartitioning" in plan
+
+
+def test_global_ranks_are_summed_in_several_ranges(spark):
+    ranked = grouped_rank(spark.range(1000).withColumnRenamed("id", "v"), [], "v", partitions=4)
+    assert len([path for path in ranked.inputFiles() if "/ranges-" in path]) == 4
+    assert [(r.v, r["rank"]) for r in ranked.orderBy("rank").collect()] == [(999 - i, i + 1) for i in range(1000)]
