@@ -104,6 +104,12 @@ def test_best_branches_are_spelled_out_from_the_root(spark):
     assert paths == {(1, 20): list(range(21)), (2, 5): [1, 2, 5], (2, 6): [1, 2, 6], (3, 1): [1]}
 
 
+def test_long_threads_are_followed_to_the_root(spark):
+    rows = [(1, i, i - 1 if i else None, 1.0) for i in range(700)]
+    found = best_branches(spark.createDataFrame(rows, "tree long, message long, parent long, score double"))
+    assert sorted((r.leaf, r.depth, r.message) for r in found.collect()) == [(699, i + 1, i) for i in range(700)]
+
+
 def test_chat_texts_can_be_read_back(spark):
     hostile = ["<|end|>", "<!|turn|> <!!|", "<", "|text|>", "a<|text|>b\n", "", None]
     rows = [(k % 3, k, "assistant" if k % 2 else "user<|", t) for k, t in enumerate(hostile * 3)]

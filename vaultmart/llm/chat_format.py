@@ -72,8 +72,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "message"))
     paths = leaves.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree", F.col("message").alias("leaf"), "message", "depth")
     for k in range(len(jumps) - 2, -1, -1):
+        # one join adds the message 2**k above each one found; reading ``paths`` once a step keeps the plan as long as the steps
         step = jumps[k].where("up is not null").select("tree", "message", "up")
-        paths = paths.unionByName(paths.join(step, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"), (F.col("depth") - 2**k).alias("depth")))
+        above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("message"), (F.col("depth") - 2**k).alias("depth")))
+        paths = paths.join(step, ["tree", "message"], "left").select(
+            "tree", "leaf", F.inline(F.array_compact(F.array(F.struct("message", "depth"), above))))
     return paths
 
 
