@@ -45,8 +45,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     that answer each other in a circle have no root and are left out.
 
     Self-joins double the distance that each message sees towards its root, so
-    a thread of n replies takes about log2(n) joins.  Only chosen branches are
-    then spelled out, by the same jumps backwards.
+    a thread of n replies takes about log2(n) joins, and a message takes part
+    only until its root is found.  Only chosen branches are then spelled out,
+    by the same jumps backwards.
     """
     nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     exists = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
@@ -56,19 +57,20 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         "jumps",
     )]
     total = jumps[0].count()
+    settled = jumps[0].where("up is null")  # messages whose path to the root is known in full
     while True:
-        now = jumps[-1]
-        open_paths = now.where("up is not null").count()
-        if not open_paths or 2 ** (len(jumps) - 1) > total:
+        open_paths = jumps[-1].where("up is not null")
+        if open_paths.isEmpty() or 2 ** (len(jumps) - 1) > total:
             break
-        above = now.select("tree", F.col("message").alias("up"), F.col("up").alias("up2"), F.col("score").alias("score2"), F.col("depth").alias("depth2"))
-        longer = now.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("up2").alias("up"),
-            (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"), (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
+        above = open_paths.unionByName(settled).select(
+            "tree", F.col("message").alias("up"), F.col("up").alias("up2"), F.col("score").alias("score2"), F.col("depth").alias("depth2"))
+        longer = open_paths.join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("up2").alias("up"), (F.col("score") + F.col("score2")).alias("score"), (F.col("depth") + F.col("depth2")).alias("depth"),
         )
         jumps.append(stored(longer, "jumps"))
+        settled = settled.unionByName(jumps[-1].where("up is null"))
     parents = jumps[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct()
-    leaves = jumps[-1].where("up is null").join(parents, ["tree", "message"], "left_anti")
+    leaves = settled.join(parents, ["tree", "message"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "message"))
     paths = leaves.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree", F.col("message").alias("leaf"), "message", "depth")
     for k in range(len(jumps) - 2, -1, -1):
