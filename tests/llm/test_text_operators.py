@@ -104,6 +104,12 @@ def test_licences(spark):
     assert found[3].score == 1 and found[3].spans[0].first_word == 1 and 0.8 < found[4].score < 1
 
 
+def test_texts_without_any_licence_words(spark):
+    docs = spark.createDataFrame([(1, "nothing of the kind"), (2, None), (3, "")], "doc_id long, text string").coalesce(1)
+    assert [(r.doc_id, r.n_words, r.n_base, r.labels, r.score) for r in scan_licenses(docs).orderBy("doc_id").collect()] == [
+        (1, 4, 0, "", 0.0), (2, 0, 0, "", 0.0), (3, 0, 0, "", 0.0)]
+
+
 def test_quality_is_learned_and_kept_out_of_sight(spark):
     draw = random.Random(2)
     some = lambda: [("".join(draw.choice("aeinrst") for _ in range(draw.randint(2, 7)))) for _ in range(draw.randint(5, 200))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -187,7 +188,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 hits, owner = hits[inside], owner[inside]
                 new = np.flatnonzero(np.concatenate([[True], (np.diff(hits) > 1) | (np.diff(owner) > 0)])) if len(hits) else hits
                 stretches: dict[int, list] = {}
-                for a, b in zip(new, [*new[1:], len(hits)], strict=True):
+                for a, b in pairwise([*new.tolist(), len(hits)]):
                     row, start = int(owner[a]), int(hits[a])
                     stretches.setdefault(row, []).append((start - int(offsets[row]), words[start : int(hits[b - 1]) + SHORTEST].tolist()))
                 out = []
