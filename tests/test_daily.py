@@ -191,3 +191,25 @@ def test_inventory_flags(spark, raw_root):
     wh = Warehouse(spark, raw_root, CAL, materialize=False)
     flags = {r.snapshot_id: (r.is_out_of_stock, r.is_low_stock, r.is_healthy_stock) for r in wh.fact_inventory.collect()}
     assert flags == {"s1": (1, 1, 0), "s2": (0, 1, 0), "s3": (0, 0, 0)}
+
+
+def test_results_of_all_runs_equal_those_of_each_run(spark, raw_root, replayed, tmp_path):
+    wh = Warehouse(spark, raw_root, CAL, materialize=False)
+    at_once = daily.backfill_model_tests(wh, TableStore(spark, str(tmp_path)))
+    each = [replayed.union(f"model_tests/{layer}", CAL.last_run_time, inclusive=True) for layer in ("staging", "vault")]
+    assert bag(at_once.collect()) == bag(each[0].unionByName(each[1]).select(*at_once.columns).collect())
+    assert at_once.count() == 68 * 4
+    failures = {(r.run_date.day, r.table_name, r.test_name, r.column_name): (r.failures, r.status) for r in at_once.collect()}
+    assert [failures[d, "stg_customers", "not_null", "email"] for d in (1, 3, 4)] == [(0, "pass"), (0, "pass"), (1, "error")]
+    # o2's product 9 arrives on the third day
+    assert [failures[d, "stg_orders", "relationships", "product_id"] for d in (1, 2, 3)] == [(1, "warn"), (1, "warn"), (0, "pass")]
+    assert not replayed.latest("model_tests/marts").isEmpty()
+
+
+def test_errors_stop_later_layers_only_with_blocking(spark, raw_root, replayed, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    daily.run_day(spark, raw_root, store, CAL.last_day, CAL, blocking=True)
+    assert store.latest("model_tests/staging").where("status = 'error'").count() > 0
+    assert store.latest("stg_orders") is not None
+    assert store.latest("hub_order") is None and store.latest("model_tests/vault") is None
+    assert replayed.has("hub_order", CAL.last_run_time) and replayed.has("obt_orders", CAL.last_run_time)

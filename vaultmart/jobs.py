@@ -574,6 +574,13 @@ def replay_daily_batches(spark: SparkSession, raw_root: str) -> DataFrame:
     return daily.replay_daily_batches(spark, raw_root, _store(spark, "replay"), SHOP_CALENDAR)
 
 
+def daily_model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Result of every staging and vault model test after each daily run of the year."""
+    from vaultmart.plans import daily
+
+    return daily.backfill_model_tests(_wh(spark, root), _store(spark, "model-tests"))
+
+
 def stream_stage_orders(spark: SparkSession, root: str) -> DataFrame:
     """Stage raw orders through the streaming job until all available rows are consumed."""
     from vaultmart.session import fresh_work_dir

@@ -39,7 +39,7 @@ class ModelTest:
     parent: tuple[str, str] | None = None  # (table, column) for relationships
 
 
-def _out_of_range(c: Column, t: ModelTest) -> Column:
+def out_of_range(c: Column, t: ModelTest) -> Column:
     bad = F.lit(False)
     if t.min_value is not None:
         bad = bad | ((c < F.lit(t.min_value)) if t.inclusive else (c <= F.lit(t.min_value)))
@@ -48,7 +48,7 @@ def _out_of_range(c: Column, t: ModelTest) -> Column:
     return c.isNotNull() & bad
 
 
-def _not_accepted(c: Column, values: tuple) -> Column:
+def not_accepted(c: Column, values: tuple) -> Column:
     return c.isNotNull() & ~c.isin(list(values))
 
 
@@ -62,11 +62,11 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
 
 
 def accepted_values_violations(df: DataFrame, column: str, values: tuple) -> DataFrame:
-    return df.where(_not_accepted(F.col(column), values)).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return df.where(not_accepted(F.col(column), values)).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def accepted_range_rows(df: DataFrame, test: ModelTest) -> DataFrame:
-    return df.where(_out_of_range(F.col(test.column), test))
+    return df.where(out_of_range(F.col(test.column), test))
 
 
 def relationship_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -75,6 +75,11 @@ def relationship_orphans(child: DataFrame, column: str, parent: DataFrame, paren
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent"), "left_anti")
 
 
+def result_status() -> Column:
+    """pass, warn or error from ``failures`` and ``severity``."""
+    return F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("error")
+
+
 def run_model_tests(tables: dict[str, DataFrame], tests: list[ModelTest]) -> DataFrame:
     """Failure count and status of every test: table_name, test_name, column_name, failures, status."""
     parts: list[DataFrame] = []
@@ -90,9 +95,9 @@ def run_model_tests(tables: dict[str, DataFrame], tests: list[ModelTest]) -> Dat
             elif t.test == "not_null":
                 fused.append((t, F.count_if(F.col(t.column).isNull())))
             elif t.test == "accepted_range":
-                fused.append((t, F.count_if(_out_of_range(F.col(t.column), t))))
+                fused.append((t, F.count_if(out_of_range(F.col(t.column), t))))
             elif t.test == "accepted_values":
-                fused.append((t, F.count_distinct(F.when(_not_accepted(F.col(t.column), t.values), F.col(t.column)))))
+                fused.append((t, F.count_distinct(F.when(not_accepted(F.col(t.column), t.values), F.col(t.column)))))
         if fused:
             structs = [
                 F.struct(F.lit(t.test).alias("test_name"), F.lit(t.column).alias("column_name"),
@@ -115,10 +120,7 @@ def run_model_tests(tables: dict[str, DataFrame], tests: list[ModelTest]) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    status = (
-        F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("error")
-    )
-    return out.select("table_name", "test_name", "column_name", "failures", status.alias("status"))
+    return out.select("table_name", "test_name", "column_name", "failures", result_status().alias("status"))
 
 
 # ----------------------------------------------------------- expectations

@@ -5,7 +5,9 @@ raw rows that arrived by the run time and the state left by earlier runs,
 and writes every layer into a run-versioned ``TableStore``.  A run reads only
 runs before its own, so a run that stopped midway is simply run again with
 the same load time and reaches the same state; failed expectations are
-recorded and never stop the run.
+recorded and never stop the run.  Model tests run after staging, the vault and
+the facts; their results are kept per run, and with ``blocking`` a test in
+error keeps that run from building later layers.
 
 ``backfill`` writes the vault and snapshot state after a whole range of runs
 in one set-based pass (equal to running them one by one), so catching up a
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.operators import quality
+from vaultmart.operators.quality_history import model_tests_per_run
 from vaultmart.plans import analytics, marts, snapshot, staging, suites, vault
 from vaultmart.plans.warehouse import Warehouse
 from vaultmart.sources.raw import raw_feeds
@@ -55,8 +58,13 @@ def run_day(
     calendar: BatchCalendar,
     run_id: str | None = None,
     stop_after: str | None = None,
+    blocking: bool = False,
 ) -> None:
-    """One daily run at ``calendar.run_time(day)``."""
+    """One daily run at ``calendar.run_time(day)``.
+
+    With ``blocking``, a model test with status error ends the run after its
+    layer; later tables stay as the previous run left them.
+    """
     load_ts = calendar.run_time(day)
     run_id = run_id or _run_id(day)
 
@@ -75,6 +83,8 @@ def run_day(
     staged4 = {k: st[k] for k in ("stg_customers", "stg_products", "stg_orders", "stg_returns")}
     _record_failures(store, "quarantine/staging_checkpoint", load_ts, staged4, suites.staging_suite(day), run_id)
     done("staging_checkpoint")
+    if _record_model_tests(store, "staging", load_ts, day, staged4, suites.staging_model_tests()) and blocking:
+        return
 
     for hub in HUB_TABLES:
         key = vault.HUBS[hub][0]
@@ -93,8 +103,10 @@ def run_day(
     store.write("customer_snapshot", load_ts, snap)
     done("snapshot")
 
-    now = {t: store.union(t, load_ts, inclusive=True) for t in HUB_TABLES}
+    now = {t: store.union(t, load_ts, inclusive=True) for t in APPEND_TABLES}
     sats = {t: store.latest(t, load_ts, inclusive=True) for t in SAT_TABLES}
+    if _record_model_tests(store, "vault", load_ts, day, now | sats, suites.vault_model_tests()) and blocking:
+        return
     store.write("dim_customer", load_ts, marts.dim_customer(now["hub_customer"], sats["sat_customer_details"]))
     store.write("dim_product", load_ts, marts.dim_product(now["hub_product"], sats["sat_product_details"]))
     store.write("dim_date", load_ts, marts.dim_date(spark))
@@ -108,6 +120,8 @@ def run_day(
     store.write("fact_inventory", load_ts, marts.fact_inventory(st["stg_inventory"], dims["dim_product"], dims["dim_date"]))
     facts = {t: store.latest(t, load_ts, inclusive=True) for t in ("fact_orders", "fact_returns", "fact_inventory")}
     done("facts")
+    if _record_model_tests(store, "marts", load_ts, day, dims | facts, suites.marts_model_tests()) and blocking:
+        return
 
     ob = marts.orders_base(facts["fact_orders"], dims["dim_customer"], dims["dim_product"], dims["dim_date"])
     store.write("obt_orders", load_ts, analytics.obt_orders(ob, st["stg_returns"], facts["fact_inventory"]))
@@ -127,11 +141,29 @@ def _record_failures(store: TableStore, table: str, load_ts: dt.datetime, tables
     store.write(table, load_ts, quality.quarantine_records(tables, suite, results, run_id))
 
 
-def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: BatchCalendar) -> None:
+def _record_model_tests(store: TableStore, layer: str, load_ts: dt.datetime, day: dt.date, tables: dict[str, DataFrame],
+                        tests: list[quality.ModelTest]) -> bool:
+    """Keep a layer's test results of this run; True if any is in error."""
+    table = f"model_tests/{layer}"
+    results = quality.run_model_tests(tables, tests).select(F.lit(day).alias("run_date"), "*")
+    store.write(table, load_ts, results)
+    return not store.latest(table, load_ts, inclusive=True).where(F.col("status") == "error").isEmpty()
+
+
+def backfill_model_tests(wh: Warehouse, store: TableStore) -> DataFrame:
+    """Keep the staging and vault test results of every run of the calendar, as runs without blocking give them."""
+    runs = wh.calendar.runs(wh.spark)
+    staged = model_tests_per_run(wh.staging_over_runs(), suites.staging_model_tests(), runs)
+    vaulted = model_tests_per_run(wh.vault_over_runs(), suites.vault_model_tests(), runs)
+    store.write("model_tests/backfill", wh.calendar.last_run_time, staged.unionByName(vaulted))
+    return store.latest("model_tests/backfill")
+
+
+def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: BatchCalendar, model_tests: bool = False) -> None:
     """Write the vault and snapshot state after every run of ``calendar`` as the last run's tables.
 
     Equal to running each day's vault and snapshot loads in order; later days
-    continue with ``run_day``.
+    continue with ``run_day``.  ``model_tests`` also keeps every run's test results.
     """
     wh = Warehouse(spark, raw_root, calendar)
     load_ts = calendar.last_run_time
@@ -141,6 +173,8 @@ def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: Ba
         ("sat_product_details", wh.sat_product_details), ("customer_snapshot", wh.customer_snapshot),
     ):
         store.write(name, load_ts, df)
+    if model_tests:
+        backfill_model_tests(wh, store)
 
 
 def table_counts(store: TableStore, load_ts: dt.datetime, tables: list[str] = REPORT_TABLES) -> DataFrame:
@@ -170,7 +204,7 @@ def transform_daily_run(spark: SparkSession, raw_root: str, store: TableStore, c
     days = calendar.days()
     head, tail = days[:-full_runs], days[-full_runs:]
     if head:
-        backfill(spark, raw_root, store, calendar.until(head[-1]))
+        backfill(spark, raw_root, store, calendar.until(head[-1]), model_tests=True)
     for d in tail:
         run_day(spark, raw_root, store, d, calendar)
     return table_counts(store, calendar.last_run_time)

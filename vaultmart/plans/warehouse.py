@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.plans import analytics, marts, snapshot, staging, vault
@@ -142,6 +143,31 @@ class Warehouse:
             "sat_product_details": self.sat_product_details,
         }
 
+    # -------------------------------------------------------- tables per run
+    def staging_over_runs(self) -> dict[str, DataFrame]:
+        """Staged rows of all runs with the run days that first hold them (``since``) and no longer do (``until``)."""
+        versions = {
+            "stg_customers": self.customer_versions, "stg_products": self.product_versions,
+            "stg_orders": self.order_versions, "stg_returns": self._m(self.versions("stg_returns")),
+        }
+        return {
+            name: df.withColumn(
+                "until", F.lead("run_day").over(Window.partitionBy(staging.FEEDS[name].key).orderBy("run_day"))
+            ).withColumnRenamed("run_day", "since")
+            for name, df in versions.items()
+        }
+
+    def vault_over_runs(self) -> dict[str, DataFrame]:
+        """Vault rows of all runs with ``since`` and ``until`` as in ``staging_over_runs``."""
+        histories = {"sat_customer_details": self.sat_customer_history, "sat_product_details": self.sat_product_history}
+        return {
+            name: histories.get(name, df).withColumns({
+                "since": F.to_date("load_date"),
+                "until": F.to_date("end_date") if name in histories else F.lit(None).cast("date"),
+            })
+            for name, df in self.vault_tables().items()
+        }
+
     # ------------------------------------------------------------------ marts
     @cached_property
     def dim_customer(self) -> DataFrame:
