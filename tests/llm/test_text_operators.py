@@ -104,6 +104,26 @@ def test_licences(spark):
     assert found[3].score == 1 and found[3].spans[0].first_word == 1 and 0.8 < found[4].score < 1
 
 
+def test_templates_with_one_changed_word_keep_label_and_score(spark):
+    rows, wanted = [], {}
+    for label, text in TEMPLATES:
+        own = words(text)
+        for k in range(len(own)):
+            covered = sum(n for n in (k, len(own) - 1 - k) if n >= 3) / len(own)
+            if covered >= 0.8:
+                wanted[len(rows)] = (label, covered)
+                rows.append((len(rows), " ".join([*own[:k], "changed", *own[k + 1 :]])))
+    found = {r.doc_id: {(s.label, s.covered) for s in r.spans} for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(rows) > 250 and [i for i in wanted if wanted[i] not in found[i]] == []
+
+
+def test_copies_of_a_template_are_spans_of_their_own(spark):
+    own = words(TEMPLATES[0][1])
+    copies = [*own[:50], "changed", *own[51:-1], "changed", *own[:20], "changed", *own[21:], *own]
+    (row,) = scan_licenses(spark.createDataFrame([(1, " ".join(copies))], "doc_id long, text string")).collect()
+    assert [(s.first_word, s.end_word) for s in row.spans] == [(0, 86), (87, 174), (174, 261)]
+
+
 def test_texts_without_any_licence_words(spark):
     docs = spark.createDataFrame([(1, "nothing of the kind"), (2, None), (3, "")], "doc_id long, text string").coalesce(1)
     assert [(r.doc_id, r.n_words, r.n_base, r.labels, r.score) for r in scan_licenses(docs).orderBy("doc_id").collect()] == [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -143,21 +145,39 @@ class LicenceAutomaton:
                         pieces.setdefault(number, []).append((first + end - common, first + end, place - common, place))
         found = []
         for number, parts in pieces.items():
-            found += self._chains(number, sorted(parts))
+            found += self._chains(number, sorted(parts, key=lambda x: (x[1], x[0], x[2])))
         return sorted(set(phrases)), sorted(found, key=lambda x: (x[1], x[0], x[2]))
 
     def _chains(self, number: int, parts: list[tuple[int, int, int, int]]) -> Iterator[tuple[str, int, int, float]]:
-        """Join matches that follow each other in both the document and the template into covered spans."""
-        size, chain, covered = len(self.words[number]), [], 0
-        for part in [*parts, None]:
-            if chain and (part is None or part[2] < chain[-1][3] - 1 or part[0] > chain[-1][1] + size):
-                if covered >= COVERED * size:
-                    yield self.labels[number], chain[0][0], chain[-1][1], min(1.0, covered / size)
-                chain, covered = [], 0
-            if part:
-                overlap = max(0, chain[-1][1] - part[0], chain[-1][3] - part[2]) if chain else 0
-                chain.append(part)
-                covered += max(0, part[1] - part[0] - overlap)
+        """Join matches that follow each other in both the document and the template into covered spans.
+
+        parts: (first word, end word, first place, end place), sorted by end word.  A phrase that the template
+        repeats matches at several places, so each match extends whichever earlier chain gives the best sum.  A
+        chain counts for what it covers beyond the least share, so that copies side by side stay spans of their own.
+        """
+        size = len(self.words[number])
+        least = math.ceil(COVERED * size)
+        ends = [part[1] for part in parts]
+        #: For each match: value of the best spans up to its own, first word and covered words of its own, match that ends the span before.
+        chains: list[tuple[float, int, int, int]] = []
+        #: The match that ends the best spans so far, and their value; -1 and 0 if none is covered.
+        best: list[tuple[int, float]] = [(-1, 0.0)]
+        for i, (first, end, start, place) in enumerate(parts):
+            before, value = best[bisect_right(ends, first, 0, i)]
+            chain = value + end - first - least + 0.5, first, end - first, before
+            for j in range(i - 1, -1, -1):
+                if ends[j] + size < first:
+                    break
+                more = end - first - max(0, ends[j] - first, parts[j][3] - start)
+                if more > 0 and chains[j][0] + more > chain[0]:
+                    chain = chains[j][0] + more, chains[j][1], chains[j][2] + more, chains[j][3]
+            chains.append(chain)
+            best.append((i, chain[0]) if chain[0] > best[-1][1] else best[-1])
+        last = best[-1][0]
+        while last >= 0:
+            _, first, covered, before = chains[last]
+            yield self.labels[number], first, ends[last], covered / size
+            last = before
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
