@@ -148,7 +148,7 @@ def test_quality_is_learned_and_kept_out_of_sight(spark):
 
 
 def test_unigram_scores_are_exact_and_the_model_beats_them(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 40)  # so that most words are rare ones
+    monkeypatch.setattr(language_model, "FREQUENT", 3)  # so that most words are rare ones
     draw = random.Random(4)
     follow = {w: draw.sample(range(60), 2) for w in range(60)}
     rows = []
@@ -171,17 +171,29 @@ def test_unigram_scores_are_exact_and_the_model_beats_them(spark, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_predicted_words_grow_with_the_corpus(spark):
+    sizes = []
+    for n in (2_000, 32_000):
+        docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(k, n, 40)),) for k in range(40)], "text string")
+        vocabulary = language_model.count_words(docs, 8)
+        own = np.unique(vocabulary.symbols[vocabulary.symbols > 0])
+        assert len(own) == len(vocabulary.words) <= len(vocabulary.shares)
+        sizes.append(len(own))
+    assert sizes[0] > 1_500 and sizes[1] > 3 * sizes[0]
+
+
 def test_recurrent_gradient_and_state():
     draw = np.random.default_rng(0)
     offsets = np.array([0, 40, 41, 100])
-    targets = draw.integers(0, recurrent.OUTPUTS, 100).astype(np.int32)
+    outputs = 23 * 23
+    targets = draw.integers(0, outputs, 100).astype(np.int32)
     inputs = np.concatenate([[0], targets[:-1]]).astype(np.int32)
     inputs[offsets[:-1]] = recurrent.INPUTS
-    flat = recurrent.initial(np.full(recurrent.OUTPUTS, 1 / recurrent.OUTPUTS))
+    flat = recurrent.initial(np.full(outputs, 1 / outputs))
     together = recurrent.log_probabilities(flat, inputs, targets, offsets)
     alone = [recurrent.log_probabilities(flat, inputs[a:b], targets[a:b], np.array([0, b - a]))[0] for a, b in zip(offsets[:-1], offsets[1:])]
     assert together == pytest.approx(alone, rel=1e-4)
-    seen = np.full(recurrent.SIZE, 1e-6, np.float32)
+    seen = np.full(len(flat), 1e-6, np.float32)
     for _ in range(60):
         flat, seen = recurrent.train(flat, seen, inputs, targets, offsets)
     assert recurrent.log_probabilities(flat, inputs, targets, offsets).sum() > together.sum() / 2

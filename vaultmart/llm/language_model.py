@@ -15,8 +15,10 @@ from vaultmart.llm.similar import bucket_count
 from vaultmart.llm.words import SPACED, seeds, word_hashes
 from vaultmart.session import stored
 
-#: Frequent words whose counts every task knows, about; the others are counted where they meet.
-FREQUENT = 60_000
+#: Frequent words, whose counts every task knows and which the model predicts one by one, are about this many times
+#: the square root of all distinct words: they grow with the corpus, and a task can still hold them.  The others are
+#: counted where they meet.
+FREQUENT = 50
 #: Passes of training, each over another part of the corpus, with the models of all tasks averaged in between.
 ROUNDS = 3
 #: Tokens that are laid out together.
@@ -68,13 +70,13 @@ class Vocabulary:
         order = np.argsort(words)
         self.words, self.counts, self.tokens, self.distinct = words[order], counts[order], tokens, distinct
         self.norm = tokens + 0.5 * (distinct + 1)
-        # symbol 0 stands for every word that has none of its own
-        rank = np.lexsort((self.words, -self.counts))[: recurrent.OUTPUTS - 1]
+        # symbol 0 stands for every other word
+        rank = np.lexsort((self.words, -self.counts))
         self.symbols = np.zeros(len(words), np.int32)
         self.symbols[rank] = np.arange(1, len(rank) + 1)
-        shares = np.full(recurrent.OUTPUTS, 0.5)
+        shares = np.full(recurrent.side_of(len(rank) + 1) ** 2, 0.5)
         shares[1 : len(rank) + 1] += self.counts[rank]
-        self.rest = self.norm - (self.counts[rank] + 0.5).sum()
+        self.rest = self.norm - (self.counts + 0.5).sum()
         shares[0] = self.rest
         self.shares = shares / shares.sum()
 
@@ -88,9 +90,9 @@ class Vocabulary:
     def sequence(self, tokens: np.ndarray, offsets: np.ndarray, place: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the model reads and predicts at each token: it reads the one before, and a start sign first."""
         targets = np.where(known, self.symbols[place], 0) if len(self.words) else np.zeros(len(tokens), np.int32)
-        other = recurrent.OUTPUTS + (tokens % np.uint64(recurrent.INPUTS - recurrent.OUTPUTS)).astype(np.int32)
+        other = recurrent.SHARED + (tokens % np.uint64(recurrent.INPUTS - recurrent.SHARED)).astype(np.int32)
         inputs = np.empty(len(tokens), np.int32)
-        inputs[1:] = np.where(targets > 0, targets, other)[:-1]
+        inputs[1:] = np.where((targets > 0) & (targets < recurrent.SHARED), targets, other)[:-1]
         inputs[offsets[:-1]] = recurrent.INPUTS
         return inputs, targets.astype(np.int32)
 
@@ -109,19 +111,18 @@ def count_words(docs: DataFrame, buckets: int) -> Vocabulary:
         if held:
             yield _deal(*np.unique(np.concatenate(held), return_counts=True), buckets)
 
-    each = FREQUENT // buckets + 16
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = _gather(batches)
         order = np.argsort(words)
         first = _runs(words[order])
         if len(first):
             words, counts = words[order][first], np.add.reduceat(counts[order], first)
+            each = math.ceil(FREQUENT * math.sqrt(len(words) / buckets))  # of about len(words) * buckets in all
             top = np.lexsort((words, -counts))[:each]
             yield pa.RecordBatch.from_arrays([pa.array([words[top].tobytes()]), pa.array([counts[top].tobytes()]), pa.array([int(counts.sum())]), pa.array([len(words)])], ["words", "counts", "tokens", "distinct"])
 
     merged = docs.select("text").mapInArrow(local, PACKED).repartition(buckets, "bucket").mapInArrow(merge, "words binary, counts binary, tokens long, distinct long")
-    rows = merged.collect()  # FREQUENT words in all, and two totals per task
+    rows = merged.collect()  # the frequent words, and two totals per task
     words = np.frombuffer(b"".join(bytes(r["words"]) for r in rows), np.uint64)
     counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in rows), np.int64)
     return Vocabulary(words, counts, sum(r["tokens"] for r in rows), sum(r["distinct"] for r in rows))
@@ -130,9 +131,9 @@ def count_words(docs: DataFrame, buckets: int) -> Vocabulary:
 def train_model(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Train on all ``docs`` (text, part): every task learns from its own texts, and their parameters are averaged."""
     flat = recurrent.initial(vocabulary.shares)
-    seen = np.full(recurrent.SIZE, 1e-6, np.float32)
+    seen = np.full(len(flat), 1e-6, np.float32)
     pieces = 16
-    cuts = np.linspace(0, recurrent.SIZE, pieces + 1).astype(int)
+    cuts = np.linspace(0, len(flat), pieces + 1).astype(int)
 
     for part in range(ROUNDS):
         def learn(batches: Iterator[pa.RecordBatch], flat: np.ndarray = flat, seen: np.ndarray = seen) -> Iterator[pa.RecordBatch]:
@@ -152,24 +153,24 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             if held:
                 step()
             if learned:
-                both = [np.stack([own[a:b], history[a:b]]).astype(np.float64) * learned for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(pieces, dtype=np.int32)), pa.array([x.tobytes() for x in both]), pa.array(np.full(pieces, learned))], ["piece", "sums", "n"])
+                both = [np.stack([own[a:b], history[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(pieces, dtype=np.int32)), pa.array([x.tobytes() for x in both]), pa.array(np.full(pieces, learned))], ["piece", "values", "n"])
 
         def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, list] = {}
             for batch in batches:
                 for piece, data, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     total = sums.setdefault(piece, [0.0, 0])
-                    total[0], total[1] = total[0] + np.frombuffer(data), total[1] + n
+                    total[0], total[1] = total[0] + np.frombuffer(data, np.float32).astype(np.float64) * n, total[1] + n
             for piece, (data, n) in sums.items():
-                yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([(data / n).tobytes()]), pa.array([n])], ["piece", "sums", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([(data / n).astype(np.float32).tobytes()]), pa.array([n])], ["piece", "values", "n"])
 
-        schema = "piece int, sums binary, n long"
+        schema = "piece int, values binary, n long"
         texts = docs.where(F.col("part") == part).select("text")
         rows = texts.mapInArrow(learn, schema).repartition(pieces, "piece").mapInArrow(average, schema).collect()  # one model
         if rows:
-            both = [np.frombuffer(r["sums"]).reshape(2, -1) for r in sorted(rows, key=lambda r: r["piece"])]
-            flat, seen = np.concatenate(both, axis=1).astype(np.float32)
+            both = [np.frombuffer(r["values"], np.float32).reshape(2, -1) for r in sorted(rows, key=lambda r: r["piece"])]
+            flat, seen = np.concatenate(both, axis=1)
     return flat
 
 
@@ -181,8 +182,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``held_out`` does not keep back.  base_score sums log10((c + 0.5) / (N +
     0.5 * (V + 1))) over the tokens, c being a token's count, N that of all and
     V that of distinct ones.  score is the recurrent model's probability: it
-    predicts the most frequent words one by one and the others as one symbol,
-    whose probability they share by their smoothed counts.
+    predicts the frequent words, which grow in number with the corpus, one by
+    one and the rare others as one symbol, whose probability they share by
+    their smoothed counts.
 
     Also n_tokens, n_known (tokens with c > 0), train_tokens (N) and held_out.
     Rare words, too many for one task, are sent to where their counts meet and

@@ -1,44 +1,54 @@
 """A gated recurrent language model in numpy with a class-factored softmax.
 
-Symbols are numbers; symbol s belongs to class s // WIDTH, and its probability
-is that of its class times that inside the class.  Documents are laid side by
-side in streams, and a stream's state runs through all windows of a document
-and starts anew with the next.
+Symbols are numbers.  A model that predicts side * side of them has that many
+classes of that many symbols: symbol s belongs to class s // side, and its
+probability is that of its class times that inside the class.  Documents are
+laid side by side in streams, and a stream's state runs through all windows of
+a document and starts anew with the next.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES, WIDTH = 16, 32
-#: Symbols that the model predicts, and those it can read (predicted ones first).
-OUTPUTS, INPUTS = CLASSES * WIDTH, 4096
+#: Symbols that the model can read, and how many of them are also predicted (the first ones).
+INPUTS, SHARED = 4096, 512
 HIDDEN, STREAMS, WINDOW = 16, 256, 16
-#: Names and shapes of the parameters, in the order of the flat vector.
-SHAPES = {
-    "read": (INPUTS + 1, 3 * HIDDEN), "carry": (HIDDEN, 3 * HIDDEN),
-    "classes": (HIDDEN + 1, CLASSES), "words": (CLASSES, HIDDEN + 1, WIDTH),
-}
-SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
+#: Parameters that read symbols and carry the state; those that predict follow them.
+READING = (INPUTS + 1 + HIDDEN) * 3 * HIDDEN
+
+
+def side_of(symbols: int) -> int:
+    """The least number of classes, each of as many symbols, that hold ``symbols``."""
+    return math.isqrt(max(symbols, 1) - 1) + 1
 
 
 def views(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """The parameters by name, as parts of the flat vector, whose length tells the number of classes."""
+    side = math.isqrt((len(flat) - READING) // (HIDDEN + 1))
+    shapes = {
+        "read": (INPUTS + 1, 3 * HIDDEN), "carry": (HIDDEN, 3 * HIDDEN),
+        "classes": (HIDDEN + 1, side), "words": (side, HIDDEN + 1, side),
+    }
     out, at = {}, 0
-    for name, shape in SHAPES.items():
+    for name, shape in shapes.items():
         out[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
         at += out[name].size
     return out
 
 
 def initial(shares: np.ndarray) -> np.ndarray:
-    """Start values; ``shares`` are the symbols' shares of the corpus, which the biases begin with."""
-    flat = np.random.default_rng(5).normal(0, 0.1, SIZE).astype(np.float32)
+    """Start values; ``shares`` are the side * side symbols' shares of the corpus, which the biases begin with."""
+    side = side_of(len(shares))
+    flat = np.random.default_rng(5).normal(0, 0.1, READING + (HIDDEN + 1) * side * (side + 1)).astype(np.float32)
     p = views(flat)
-    of_class = shares.reshape(CLASSES, WIDTH).sum(1)
+    shares = shares.reshape(side, side)
+    of_class = shares.sum(1)
     p["classes"][-1] = np.log(of_class)
-    p["words"][:, -1] = np.log(shares.reshape(CLASSES, WIDTH) / of_class[:, None])
+    p["words"][:, -1] = np.log(shares / of_class[:, None])
     return flat
 
 
@@ -90,7 +100,8 @@ def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray)
 
 def _outputs(p: dict, hidden: np.ndarray, targets: np.ndarray, learn: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Probability of each target; with ``learn``, also the gradient of the states, and adds those of the weights."""
-    kinds, words = targets // WIDTH, targets % WIDTH
+    side = len(p["words"])
+    kinds, words = targets // side, targets % side
     rows = np.arange(len(targets))
     of_class = _softmax(hidden @ p["classes"][:-1] + p["classes"][-1])
     found = of_class[rows, kinds]
@@ -101,8 +112,8 @@ def _outputs(p: dict, hidden: np.ndarray, targets: np.ndarray, learn: dict | Non
         learn["classes"][-1] += of_class.sum(0)
         back = of_class @ p["classes"][:-1].T
     order = np.argsort(kinds, kind="stable")
-    cuts = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
+    cuts = np.searchsorted(kinds[order], np.arange(side + 1))
+    for k in range(side):
         own = order[cuts[k] : cuts[k + 1]]
         if len(own):
             weights, state = p["words"][k], hidden[own]
@@ -152,9 +163,9 @@ def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.nd
     p, h = views(flat), HIDDEN
     width = int(min(STREAMS, max(1, len(inputs) // WINDOW)))
     grid, wanted, document = streams(inputs, targets, offsets, width)
-    state, gradient = np.zeros((width, HIDDEN), np.float32), np.zeros(SIZE, np.float32)
+    state, gradient = np.zeros((width, HIDDEN), np.float32), np.zeros_like(flat)
     g, history = views(gradient), views(seen)
-    dense = slice(SHAPES["read"][0] * SHAPES["read"][1], None)
+    dense = slice(p["read"].size, None)
     for part, fresh in windows(grid, document, WINDOW):
         symbols, used = grid[part], document[part] >= 0
         gradient[dense] = 0
