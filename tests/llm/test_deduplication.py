@@ -117,6 +117,16 @@ def test_lines_stay_once_in_document_order(spark):
     assert dedupe_lines(docs.where("doc_id > 99"), counts=True).count() == 0
 
 
+def test_lines_with_one_changed_letter_are_near_copies(spark):
+    draw, docs = random.Random(7), []
+    for size in (30, 50, 80, 100, 128, 129, 150):
+        line = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(size - 1)) + "."
+        docs += [(10 * size, line), (10 * size + 1, line[: size // 2] + "#" + line[size // 2 + 1 :])]
+    docs += [(2, "what a short line this is"), (3, "not the same line as that")]
+    found = {r.doc_id: r.n_removed for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string"), counts=True).collect()}
+    assert found == {i: i % 10 if i > 9 else 0 for i, _ in docs}
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(40, 24))

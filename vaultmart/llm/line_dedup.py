@@ -22,10 +22,10 @@ from vaultmart.llm.similar import (
 from vaultmart.llm.words import SPACED, byte_slices, sequence_hashes, span_hashes
 from vaultmart.session import stored
 
-#: Characters of a shingle; a shorter line matches only lines that equal it.
-WIDTH = 8
-#: Values of a MinHash band.
-BAND_ROWS = 4
+#: How lines are compared, by their number of characters (fewest, most): width of the shingles and values of a MinHash
+#: band.  One changed letter alters as many shingles as they are wide, so short lines need narrow ones; these are shared
+#: by chance more often, which longer bands make up for.  The ranges overlap, so that near copies meet in one of them.
+KINDS = [(8, 128, 3, 8), (79, 1 << 62, 8, 4)]
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,34 +43,35 @@ def _filled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return seen[ends] > seen[starts]
 
 
-def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of WIDTH characters of each line, A-Z as a-z, and their offsets."""
+def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of KINDS its band size, the places of its lines, and the hashes of their shingles, A-Z as a-z, with offsets."""
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
     points[(points >= 65) & (points <= 90)] += np.uint64(32)
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     starts, ends = before[starts], before[ends]
-    runs = sequence_hashes(points, WIDTH)
-    inside = np.zeros(len(points) + 1, np.int64)
-    sizes = np.maximum(ends - starts - WIDTH + 1, 0)
-    np.add.at(inside, starts[sizes > 0], 1)
-    np.add.at(inside, (starts + sizes)[sizes > 0], -1)
-    return runs[np.cumsum(inside)[: len(runs)] > 0], np.concatenate([[0], np.cumsum(sizes)])
-
-
-def _bands(bands: int, buckets: int):
+    for fewest, most, width, band_rows in KINDS:
+        chosen = np.flatnonzero((ends - starts >= fewest) & (ends - starts <= most))
+        if len(chosen):
+            first, sizes = starts[chosen], (ends - starts)[chosen] - width + 1
+            runs = sequence_hashes(points, width)
+            inside = np.zeros(len(points) + 1, np.int64)
+            np.add.at(inside, first, 1)
+            np.add.at(inside, first + sizes, -1)
+            yield band_rows, chosen, runs[np.cumsum(inside)[: len(runs)] > 0], np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _bands(percent: int, buckets: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, items = [], []
+            found: dict[int, list] = {}
             for _, _, data, offsets in byte_slices(batch["text"]):
                 starts, ends, _ = _lines(data, offsets)
                 lines, places = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
-                values, runs = character_shingles(data, np.sort(starts[places]), np.sort(ends[places]))
                 lines = lines[np.argsort(places, kind="stable")]
-                long = np.diff(runs) > 0
-                if long.any():
-                    keys.append(band_keys(values, np.append(runs[:-1][long], len(values)), bands, BAND_ROWS))
-                    items.append(lines[long])
-            if keys:
+                for band_rows, chosen, values, runs in character_shingles(data, np.sort(starts[places]), np.sort(ends[places])):
+                    found.setdefault(band_rows, []).append((band_keys(values, runs, band_count(percent, band_rows), band_rows), lines[chosen]))
+            for own in found.values():
+                keys, items = zip(*own, strict=True)
                 yield packed_bands(np.concatenate(keys), np.concatenate(items), buckets)
 
     return sketch
@@ -81,7 +82,7 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, data, offsets in byte_slices(batch["text"]):
             starts, ends, _ = _lines(data, offsets)
             lines, places = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
-            long = ends[places] - starts[places] >= WIDTH
+            long = ends[places] - starts[places] >= KINDS[0][0]
             raw, places = data.tobytes(), places[long]
             texts = [raw[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(lines[long]), pa.array(texts, pa.binary()).cast(pa.string())], ["item", "line"])
@@ -102,13 +103,18 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _link(percent: int):
     def link(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        values, sizes = [], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in byte_slices(texts):
-            runs, cuts = character_shingles(data, offsets[:-1], offsets[1:])
-            own = [np.unique(runs[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            values += own
-            sizes.append(np.array([len(x) for x in own]))
-        return similar_pairs(np.concatenate(values), np.cumsum(np.concatenate(sizes)), percent)
+        sets: dict[int, list] = {}
+        for first, _, data, offsets in byte_slices(texts):
+            for kind, chosen, runs, cuts in character_shingles(data, offsets[:-1], offsets[1:]):
+                sets.setdefault(kind, []).extend((first + i, np.unique(runs[a:b])) for i, a, b in zip(chosen.tolist(), cuts[:-1], cuts[1:], strict=True))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for own in sets.values():
+            if len(own) > 1:
+                places, values = np.array([i for i, _ in own]), [x for _, x in own]
+                a, b = similar_pairs(np.concatenate(values), np.cumsum([0, *map(len, values)]), percent)
+                left.append(places[a])
+                right.append(places[b])
+        return np.concatenate(left), np.concatenate(right)
 
     return link
 
@@ -117,9 +123,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     """(id, text_key, removed): the line numbers, from 0, that repeat an earlier line, for texts that have any.
 
     Lines are equal if they are so without regard to the case of A-Z, and
-    near copies if at least ``percent`` of 100 of their distinct eight-character
-    shingles are shared (a pair at the threshold is missed by MinHash with a
-    chance below one in a million, and every candidate is checked exactly).
+    near copies if at least ``percent`` of 100 of their distinct shingles are
+    shared: of three characters in lines of 8 to 128, of eight in lines of 79
+    and more (a pair at the threshold is missed by MinHash with a chance below
+    one in a million, and every candidate is checked exactly).  At 80, one
+    changed letter is tolerated anywhere in a line from about 30 characters on.
     Of each component of such lines the first in order of id and line number
     stays.  Blank lines are neither compared nor removed; texts with a NULL id
     are left out.  ``text_key`` is ``xxhash64`` of the text, which tells apart
@@ -127,7 +135,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     buckets = bucket_count(docs)
-    packed = rows.select("text").mapInArrow(_bands(band_count(percent, BAND_ROWS), buckets), PACKED)
+    packed = rows.select("text").mapInArrow(_bands(percent, buckets), PACKED)
     groups = candidate_groups(packed, buckets)
     lines = rows.select("text").mapInArrow(_line_texts, "item long, line string")
     members = lines.join(groups, "item").groupBy("item", "grp").agg(F.min("line").alias("line"))
