@@ -26,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines that nearly repeat an earlier one out of the texts; a document with nothing left goes."""
     found = dedupe_lines(docs, counts=True)
-    return found.where(~((F.col("n_removed") > 0) & (F.trim("text") == ""))).select(*docs.columns)
+    return found.where(~((F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S"))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_near_copies_keep_rows_without_id_and_all_columns(spark):
     assert without_near_copies(docs.where("doc_id > 99")).count() == 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    text, other = "a b c d e f g h i j k l", "one more text\n\nthat stands alone"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, other), (3, other), (3, "same id, new text"), (None, other), (None, other)], "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in without_near_copies(docs).collect())
+    assert kept == [(0, other), (0, other), (1, text), (3, other), (3, "same id, new text")]
+    lines = sorted((r.doc_id or 0, r.text, r.n_removed) for r in dedupe_lines(docs, counts=True).collect())
+    assert lines == [(0, other, 0), (0, other, 0), (1, "", 1), (1, text, 0), (2, "", 1), (3, "", 2), (3, other, 0), (3, "same id, new text", 0)]
+
+
 def test_token_group_matrix_finds_all_pairs():
     draw = np.random.default_rng(0)
     sets = []

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.llm.similar import (
@@ -157,14 +157,20 @@ def dedupe_lines(docs: DataFrame, percent: int = 80, counts: bool = False) -> Da
 
     See ``repeated_lines`` for what repeats.  With ``counts``, the columns
     n_lines (lines before) and n_removed follow.  NULL texts stay NULL, and a
-    document whose every line stands elsewhere is left with an empty text.
+    document whose every line stands elsewhere is left with an empty text.  Of
+    rows that repeat both id and text one keeps its lines, the others only
+    their blank ones.
     """
     gone = repeated_lines(docs, percent).select(F.struct("id", "text_key").alias("__row"), F.col("removed").alias("__removed"))
     joined = docs.withColumn("__row", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))).join(gone, "__row", "left")
+    again = F.col("doc_id").isNotNull() & (F.row_number().over(Window.partitionBy("__row").orderBy("__row")) > 1)
+    joined = joined.withColumn("__again", again)
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("__removed", i))
-    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    more = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.greatest(F.size("__removed"), F.lit(0)).alias("n_removed")]
+    blank = F.filter(lines, lambda line: ~line.rlike(r"\S"))
+    text = F.when(F.col("__again"), F.array_join(blank, "\n")).when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(F.col("__again"), F.size(lines) - F.size(blank)).otherwise(F.size("__removed"))
+    more = [F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.greatest(removed, F.lit(0)).alias("n_removed")]
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], *(more if counts else []))
 
 

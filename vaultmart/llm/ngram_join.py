@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.llm.similar import (
@@ -99,9 +99,14 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     """``docs`` with one document of each component of near copies, the one with the smallest ``doc_id``.
 
     Documents without words or without an id stay; columns are those of ``docs``.
+    Of rows that share an id, near copies count as such, and of those that
+    repeat the text too one stays.
     """
-    dropped = ngram_components(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    rows = docs.withColumn("__row", row)
+    dropped = ngram_components(rows, width, percent, id_col="__row").where("not __row.unnamed and __row <> component_id").select("__row").distinct()
+    copy = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    return rows.join(dropped, "__row", "left_anti").withColumn("__copy", copy).where("__copy = 1 or __row.unnamed").select(*docs.columns)
 
 
 def near_copy_documents(spark: SparkSession, root: str) -> DataFrame:
