@@ -23,7 +23,7 @@ from vaultmart.llm.tokens import encoder, piece_encoder, tokenizer_file
 from vaultmart.session import stored
 
 #: Texts that are tokenized together, tokens that are aligned together, and ends in a piece of the merge path.
-STEP, BLOCK_TOKENS, PIECE = 128, 600_000, 1 << 14
+STEP, BLOCK_TOKENS, PIECE = 128, 300_000, 1 << 14
 #: Words that each tokenizer remembers: fewer than with one tokenizer, as a worker holds both.
 REMEMBERED = 300_000
 #: Links of a group above which its repeated ids are counted first.
