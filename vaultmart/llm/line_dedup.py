@@ -9,23 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultmart.llm.graph import connected_components
 from vaultmart.llm.similar import (
     PACKED,
     band_count,
     band_keys,
     bucket_count,
-    candidate_groups,
     packed_bands,
     similar_pairs,
-    verified_components,
+    verified_links,
 )
-from vaultmart.llm.words import SPACED, byte_slices, sequence_hashes, span_hashes
+from vaultmart.llm.words import SPACED, byte_slices, mix, sequence_hashes, span_hashes
 from vaultmart.session import stored
 
 #: How lines are compared, by their number of characters (fewest, most): width of the shingles and values of a MinHash
 #: band.  One changed letter alters as many shingles as they are wide, so short lines need narrow ones; these are shared
 #: by chance more often, which longer bands make up for.  The ranges overlap, so that near copies meet in one of them.
 KINDS = [(8, 128, 3, 8), (79, 1 << 62, 8, 4)]
+#: Lines that share a band are compared pair by pair up to this number; more of them are compared as a group.
+FEW = 16
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,11 +74,59 @@ def _bands(percent: int, buckets: int):
                     found.setdefault(band_rows, []).append((band_keys(values, runs, band_count(percent, band_rows), band_rows), lines[chosen]))
             for own in found.values():
                 keys, items = zip(*own, strict=True)
-                yield packed_bands(np.concatenate(keys), np.concatenate(items), buckets)
+                yield packed_bands(np.concatenate(keys), np.concatenate(items), buckets, merge=False)
 
     return sketch
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines that share a band with few others, and links along those that share one with many."""
+    keys, items = [], []
+    for batch in batches:
+        keys += [np.frombuffer(x, np.uint64) for x in batch["keys"].to_pylist()]
+        items += [np.frombuffer(x, np.int64) for x in batch["items"].to_pylist()]
+    if not keys:
+        return
+    key, item = np.concatenate(keys), np.concatenate(items)
+    order = np.argsort(key)
+    shared = key[order][1:] == key[order][:-1]
+    order = order[np.concatenate([[False], shared]) | np.concatenate([shared, [False]])]  # most bands have one line
+    order = order[np.lexsort((item[order], key[order]))]
+    key, item = key[order], item[order]
+    new = np.concatenate([[True], (key[1:] != key[:-1]) | (item[1:] != item[:-1])]) if len(key) else np.zeros(0, bool)
+    key, item = key[new], item[new]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+    size = np.diff(np.append(first, len(key)))
+    few, group = np.repeat(size <= FEW, size), np.repeat(np.arange(len(first)), size)
+    for step in range(1, FEW):
+        together = np.flatnonzero((group[step:] == group[:-step]) & (few[step:] | (step == 1)))
+        if len(together):
+            found = pa.table([pa.array(item[together]), pa.array(item[together + step]), pa.array(~few[together])], ["a", "b", "many"])
+            yield from found.group_by(["a", "b", "many"]).aggregate([]).combine_chunks().to_batches()
+
+
+def _similar(percent: int):
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, near = batch.num_rows, np.zeros(batch.num_rows, bool)
+            both = pa.concat_arrays([batch["left"], batch["right"]])
+            found: dict[int, list] = {}
+            for first, _, data, offsets in byte_slices(both, 1 << 62):
+                for kind, chosen, runs, cuts in character_shingles(data, offsets[:-1], offsets[1:]):
+                    found[kind] = [np.repeat(chosen + first, np.diff(cuts)), runs]
+            for owner, runs in found.values():
+                pair, right = owner % n, owner >= n
+                marked = mix(runs + mix(pair.astype(np.uint64)))  # a shingle of one pair
+                sides = [np.unique(marked[side], return_index=True) for side in (~right, right)]
+                sizes = [np.bincount(pair[side][at], minlength=n) for side, (_, at) in zip((~right, right), sides, strict=True)]
+                same = np.isin(sides[0][0], sides[1][0], assume_unique=True)
+                common = np.bincount(pair[~right][sides[0][1][same]], minlength=n)
+                near |= (common > 0) & (100 * common >= percent * (sizes[0] + sizes[1] - common))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return similar
+
+
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in byte_slices(batch["text"]):
@@ -136,10 +186,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     buckets = bucket_count(docs)
     packed = rows.select("text").mapInArrow(_bands(percent, buckets), PACKED)
-    groups = candidate_groups(packed, buckets)
+    met = stored(packed.repartition(buckets, "bucket").mapInArrow(_meetings, "a long, b long, many boolean").distinct(), "meetings")
+    pairs = met.where("not many").select("a", "b")
     lines = rows.select("text").mapInArrow(_line_texts, "item long, line string")
-    members = lines.join(groups, "item").groupBy("item", "grp").agg(F.min("line").alias("line"))
-    linked = verified_components(members, "line", _link(percent))
+    needed = met.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+    lines = stored(lines.join(needed, "item").groupBy("item").agg(F.min("line").alias("line")), "texts")
+    texts = lambda item, line: lines.select(F.col("item").alias(item), F.col("line").alias(line))
+    links = pairs.join(texts("a", "left"), "a").join(texts("b", "right"), "b").mapInArrow(_similar(percent), "a long, b long")
+    many = met.where("many").select("a", "b")
+    if not many.isEmpty():
+        groups = connected_components(many).select(F.col("node").alias("item"), F.col("component").alias("grp"))
+        links = links.unionByName(verified_links(lines.join(groups, "item"), "line", _link(percent)))
+    linked = connected_components(links).select(F.col("node").alias("item"), "component")
 
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(_occurrences, f"id {kind}, text_key long, line int, item long")
@@ -161,10 +219,13 @@ def dedupe_lines(docs: DataFrame, percent: int = 80, counts: bool = False) -> Da
     rows that repeat both id and text one keeps its lines, the others only
     their blank ones.
     """
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
     gone = repeated_lines(docs, percent).select(F.struct("id", "text_key").alias("__row"), F.col("removed").alias("__removed"))
-    joined = docs.withColumn("__row", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))).join(gone, "__row", "left")
-    again = F.col("doc_id").isNotNull() & (F.row_number().over(Window.partitionBy("__row").orderBy("__row")) > 1)
-    joined = joined.withColumn("__again", again)
+    again = stored(docs.where("doc_id is not null").groupBy(row.alias("__row")).count().where("count > 1"), "repeats").select("__row")
+    joined = docs.withColumn("__row", row).join(gone, "__row", "left").withColumn("__again", F.lit(False))
+    if not again.isEmpty():  # only rows that repeat are put side by side
+        number = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+        joined = joined.join(again, "__row", "left_anti").unionByName(joined.join(again, "__row", "left_semi").withColumn("__again", number > 1))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("__removed", i))
     blank = F.filter(lines, lambda line: ~line.rlike(r"\S"))

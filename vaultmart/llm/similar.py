@@ -56,22 +56,26 @@ def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) ->
     return keys
 
 
-def packed_bands(keys: np.ndarray, items: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Band keys dealt to buckets, one row per bucket; items that meet here already keep one of them per band."""
+def packed_bands(keys: np.ndarray, items: np.ndarray, buckets: int, merge: bool = True) -> pa.RecordBatch:
+    """Band keys dealt to buckets, one row per bucket; with ``merge``, items that meet here already keep one of them per band."""
     flat, owner = keys.ravel(), np.repeat(items, keys.shape[1])
+    if not merge:
+        return _dealt(flat, owner, buckets, [])
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], owner[order]
     first = np.concatenate([[True], flat[1:] != flat[:-1]]) if len(flat) else np.zeros(0, bool)
     leader = owner[first][np.cumsum(first) - 1] if len(flat) else owner
     met = owner != leader
     nodes, roots = local_roots(owner[met], leader[met])
-    flat, owner = flat[first], owner[first]
+    links = [(int(flat[0] % np.uint64(buckets)), nodes.tobytes(), roots.tobytes(), True)] if len(nodes) else []
+    return _dealt(flat[first], owner[first], buckets, links)
+
+
+def _dealt(flat: np.ndarray, owner: np.ndarray, buckets: int, rows: list) -> pa.RecordBatch:
     target = (flat % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(buckets + 1))
-    rows = [(b, flat[order[i:j]].tobytes(), owner[order[i:j]].tobytes(), False) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
-    if len(nodes):
-        rows.append((int(flat[0] % np.uint64(buckets)), nodes.tobytes(), roots.tobytes(), True))
+    rows = rows + [(b, flat[order[i:j]].tobytes(), owner[order[i:j]].tobytes(), False) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
     columns = list(zip(*rows, strict=True)) or [[], [], [], []]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary(), pa.bool_()), strict=True)], ["bucket", "keys", "items", "linked"])
 
@@ -133,7 +137,12 @@ def keyed_tables(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 
 def verified_components(members: DataFrame, content: str, link: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(item, component) of items linked by ``link`` inside their group.
+    """(item, component) of items linked by ``link`` inside their group; see ``verified_links``."""
+    return connected_components(verified_links(members, content, link)).select(F.col("node").alias("item"), "component")
+
+
+def verified_links(members: DataFrame, content: str, link: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links (a, b) that join the items that ``link`` finds similar inside their group.
 
     members: (item, grp, content), one row per item.  ``link`` gets the
     contents of a block and returns the places of linked pairs.  A group of
@@ -158,8 +167,7 @@ def verified_components(members: DataFrame, content: str, link: Callable[[pa.Chu
                 if len(left):
                     yield link_batch(*local_roots(items[left], items[right]))
 
-    links = cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
-    return connected_components(links).select(F.col("node").alias("item"), "component")
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
 def similar_pairs(values: np.ndarray, offsets: np.ndarray, percent: int, group: int = 16) -> tuple[np.ndarray, np.ndarray]:
