@@ -74,7 +74,7 @@ class Vocabulary:
         rank = np.lexsort((self.words, -self.counts))
         self.symbols = np.zeros(len(words), np.int32)
         self.symbols[rank] = np.arange(1, len(rank) + 1)
-        shares = np.full(recurrent.side_of(len(rank) + 1) ** 2, 0.5)
+        shares = np.full(len(rank) + 1, 0.5)
         shares[1 : len(rank) + 1] += self.counts[rank]
         self.rest = self.norm - (self.counts + 0.5).sum()
         shares[0] = self.rest

@@ -1,9 +1,9 @@
 """A gated recurrent language model in numpy with a class-factored softmax.
 
-Symbols are numbers.  A model that predicts side * side of them has that many
-classes of that many symbols: symbol s belongs to class s // side, and its
-probability is that of its class times that inside the class.  Documents are
-laid side by side in streams, and a stream's state runs through all windows of
+Symbols are numbers in order of frequency, and those that are predicted form
+classes of consecutive ones: few in the frequent classes, more and more in the
+rarer ones.  A symbol's probability is that of its class times that inside the
+class.  Documents are laid side by side in streams, and a stream's state runs through all windows of
 a document and starts anew with the next.
 """
 
@@ -16,47 +16,57 @@ import numpy as np
 
 #: Symbols that the model can read, and how many of them are also predicted (the first ones).
 INPUTS, SHARED = 4096, 512
-HIDDEN, STREAMS, WINDOW = 16, 256, 16
+HIDDEN, STREAMS, WINDOW = 16, 512, 16
 #: Parameters that read symbols and carry the state; those that predict follow them.
 READING = (INPUTS + 1 + HIDDEN) * 3 * HIDDEN
+#: Predictions that are computed together.
+ROWS = 2048
+#: A class that begins at a symbol holds about this many times its square root.  With frequencies that fall with the
+#: rank, this keeps the sum of classes and of symbols inside a class, which is what a prediction costs, near its least.
+CLASS_GROWTH = 3.2
 
 
-def side_of(symbols: int) -> int:
-    """The least number of classes, each of as many symbols, that hold ``symbols``."""
-    return math.isqrt(max(symbols, 1) - 1) + 1
+def class_starts(symbols: int) -> np.ndarray:
+    """First symbol of each class, and the number of symbols as the end."""
+    classes = math.ceil(2 * math.sqrt(symbols) / CLASS_GROWTH) + 1
+    starts = np.unique((np.arange(classes) * CLASS_GROWTH / 2).astype(np.int64) ** 2)
+    return np.append(starts[starts < symbols], symbols)
 
 
-def views(flat: np.ndarray) -> dict[str, np.ndarray]:
-    """The parameters by name, as parts of the flat vector, whose length tells the number of classes."""
-    side = math.isqrt((len(flat) - READING) // (HIDDEN + 1))
+def views(flat: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The class starts, which follow from the length, and the parameters by name, as parts of the flat vector."""
+    both = (len(flat) - READING) // (HIDDEN + 1)  # symbols and classes
+    symbols = next(n for n in range(both - 1, 0, -1) if len(class_starts(n)) - 1 + n == both)
+    starts = class_starts(symbols)
     shapes = {
         "read": (INPUTS + 1, 3 * HIDDEN), "carry": (HIDDEN, 3 * HIDDEN),
-        "classes": (HIDDEN + 1, side), "words": (side, HIDDEN + 1, side),
+        "classes": (HIDDEN + 1, len(starts) - 1), "words": (HIDDEN + 1, symbols),
     }
     out, at = {}, 0
     for name, shape in shapes.items():
         out[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
         at += out[name].size
-    return out
+    return starts, out
 
 
 def initial(shares: np.ndarray) -> np.ndarray:
-    """Start values; ``shares`` are the side * side symbols' shares of the corpus, which the biases begin with."""
-    side = side_of(len(shares))
-    flat = np.random.default_rng(5).normal(0, 0.1, READING + (HIDDEN + 1) * side * (side + 1)).astype(np.float32)
-    p = views(flat)
-    shares = shares.reshape(side, side)
-    of_class = shares.sum(1)
+    """Start values; ``shares`` are the symbols' shares of the corpus, which the biases begin with."""
+    starts = class_starts(len(shares))
+    size = READING + (HIDDEN + 1) * (len(starts) - 1 + len(shares))
+    flat = np.random.default_rng(5).normal(0, 0.1, size).astype(np.float32)
+    _, p = views(flat)
+    of_class = np.add.reduceat(shares, starts[:-1])
     p["classes"][-1] = np.log(of_class)
-    p["words"][:, -1] = np.log(shares / of_class[:, None])
+    p["words"][-1] = np.log(shares / np.repeat(of_class, np.diff(starts)))
     return flat
 
 
 def streams(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Lay whole documents into ``width`` streams of about equal length.
 
-    Returns (inputs, targets, document numbers), each of steps x streams; a
-    document number of -1 marks places after a stream's last document.
+    Returns (inputs, targets, document numbers), each of steps x streams, the
+    longest stream first; a document number of -1 marks places after a stream's
+    last document.
     """
     sizes = np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
@@ -66,6 +76,9 @@ def streams(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, width:
         free = np.argsort(ends, kind="stable")[: len(docs)]
         lane[docs], place[docs] = free, ends[free]
         ends[free] += sizes[docs]
+    rank = np.empty(width, np.int64)
+    rank[np.argsort(-ends, kind="stable")] = np.arange(width)
+    lane = rank[lane]
     document = np.repeat(np.arange(len(sizes)), sizes)
     step = np.arange(len(document)) - offsets[document] + place[document]
     steps = int(ends.max()) if len(sizes) else 0
@@ -82,6 +95,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The value that ``_softmax`` gives to one column of each row."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    return x[np.arange(len(x)), at] / x.sum(axis=1)
+
+
 def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
     """States after each step (first: before), and what the way back needs."""
     hidden, kept = np.empty((len(inputs) + 1, *state.shape), np.float32), []
@@ -98,42 +118,54 @@ def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray)
     return hidden, kept
 
 
-def _outputs(p: dict, hidden: np.ndarray, targets: np.ndarray, learn: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
+def _outputs(p: dict, starts: np.ndarray, hidden: np.ndarray, targets: np.ndarray, learn: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Probability of each target; with ``learn``, also the gradient of the states, and adds those of the weights."""
-    side = len(p["words"])
-    kinds, words = targets // side, targets % side
-    rows = np.arange(len(targets))
-    of_class = _softmax(hidden @ p["classes"][:-1] + p["classes"][-1])
-    found = of_class[rows, kinds]
-    back = None
+    kinds = np.searchsorted(starts, targets, "right") - 1
+    order = np.argsort(kinds.astype(np.int16), kind="stable")
+    kinds, words, hidden = kinds[order], (targets - starts[kinds])[order], hidden[order]
+    found, back = np.empty(len(targets), np.float32), None
     if learn is not None:
+        of_class, rows = _softmax(hidden @ p["classes"][:-1] + p["classes"][-1]), np.arange(len(targets))
+        found[:] = of_class[rows, kinds]
         of_class[rows, kinds] -= 1
         learn["classes"][:-1] += hidden.T @ of_class
         learn["classes"][-1] += of_class.sum(0)
         back = of_class @ p["classes"][:-1].T
-    order = np.argsort(kinds, kind="stable")
-    cuts = np.searchsorted(kinds[order], np.arange(side + 1))
-    for k in range(side):
-        own = order[cuts[k] : cuts[k + 1]]
-        if len(own):
-            weights, state = p["words"][k], hidden[own]
-            share = _softmax(state @ weights[:-1] + weights[-1])
-            at = np.arange(len(own))
-            found[own] *= share[at, words[own]]
-            if learn is not None:
-                share[at, words[own]] -= 1
-                learn["words"][k][:-1] += state.T @ share
-                learn["words"][k][-1] += share.sum(0)
+    else:
+        for i in range(0, len(targets), ROWS):  # parts that stay in the processor's cache
+            part = slice(i, i + ROWS)
+            found[part] = _share(hidden[part] @ p["classes"][:-1] + p["classes"][-1], kinds[part])
+    cuts = np.searchsorted(kinds, np.arange(len(starts)))
+    for k in np.flatnonzero(np.diff(cuts)):
+        weights = p["words"][:, starts[k] : starts[k + 1]]
+        for i in range(cuts[k], cuts[k + 1], ROWS):
+            own = slice(i, min(i + ROWS, cuts[k + 1]))
+            scores = hidden[own] @ weights[:-1] + weights[-1]
+            if learn is None:
+                found[own] *= _share(scores, words[own])
+            else:
+                share, at = _softmax(scores), (np.arange(len(scores)), words[own])
+                found[own] *= share[at]
+                share[at] -= 1
+                gradient = learn["words"][:, starts[k] : starts[k + 1]]
+                gradient[:-1] += hidden[own].T @ share
+                gradient[-1] += share.sum(0)
                 back[own] += share @ weights[:-1].T
-    return found, back
+    placed = np.empty_like(found)
+    placed[order] = found
+    if back is not None:
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted
+    return placed, back
 
 
-def windows(inputs: np.ndarray, document: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """Windows of steps, each with a factor per place that is 0 where a document begins."""
+def windows(document: np.ndarray, size: int) -> Iterator[tuple[tuple[slice, slice], np.ndarray]]:
+    """Windows of steps over the streams that still run, each with a factor per place that is 0 where a document begins."""
     last = np.full(document.shape[1], -1, np.int64)
-    for start in range(0, len(inputs), size):
-        part = slice(start, start + size)
-        before = np.vstack([last, document[part][:-1]])
+    for start in range(0, len(document), size):
+        part = slice(start, start + size), slice(0, int((document[start] >= 0).sum()))
+        before = np.vstack([last[part[1]], document[part][:-1]])
         yield part, (document[part] == before).astype(np.float32)
         last = document[part][-1]
 
@@ -143,40 +175,49 @@ def log_probabilities(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
     total = np.zeros(len(offsets) - 1)
     if not len(inputs):
         return total
-    p = views(flat)
-    width = int(min(2 * STREAMS, max(1, len(inputs) // max(1, np.diff(offsets).max()))))
+    starts, p = views(flat)
+    width = min(STREAMS, len(offsets) - 1)
     grid, wanted, document = streams(inputs, targets, offsets, width)
-    state = np.zeros((width, HIDDEN), np.float32)
-    for part, fresh in windows(grid, document, 32):
-        hidden, _ = _forward(p, grid[part], fresh, state)
-        state, used = hidden[-1], document[part] >= 0
-        found, _ = _outputs(p, hidden[1:][used], wanted[part][used], None)
-        total += np.bincount(document[part][used], np.log10(np.maximum(found, 1e-30)), len(total))
-    return total
+    state, states = np.zeros((width, HIDDEN), np.float32), []
+    for part, fresh in windows(document, 32):
+        hidden, _ = _forward(p, grid[part], fresh, state[part[1]])
+        state = hidden[-1]
+        states.append(hidden[1:][document[part] >= 0])
+    used = document >= 0  # all states first, so that each class is opened once
+    found, _ = _outputs(p, starts, np.concatenate(states), wanted[used], None)
+    return np.bincount(document[used], np.log10(np.maximum(found, 1e-30)), len(total))
 
 
 def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """One pass of truncated backpropagation over the documents, with adaptive steps; returns new parameters and their history."""
+    """One pass of truncated backpropagation over the documents, with adaptive steps; returns new parameters and their history.
+
+    Documents longer than a stream's share are learned in pieces side by side.
+    """
     flat, seen = flat.copy(), seen.copy()
     if not len(inputs):
         return flat, seen
-    p, h = views(flat), HIDDEN
-    width = int(min(STREAMS, max(1, len(inputs) // WINDOW)))
+    h = HIDDEN
+    starts, p = views(flat)
+    width = int(min(STREAMS, max(1, len(inputs) // (16 * WINDOW))))
+    longest, sizes = max(WINDOW, len(inputs) // width), np.diff(offsets)
+    pieces = np.maximum(1, -(-sizes // longest))
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    offsets = np.append(np.repeat(offsets[:-1], pieces) + number * longest, offsets[-1])
     grid, wanted, document = streams(inputs, targets, offsets, width)
     state, gradient = np.zeros((width, HIDDEN), np.float32), np.zeros_like(flat)
-    g, history = views(gradient), views(seen)
+    g, history = views(gradient)[1], views(seen)[1]
     dense = slice(p["read"].size, None)
-    for part, fresh in windows(grid, document, WINDOW):
-        symbols, used = grid[part], document[part] >= 0
+    for part, fresh in windows(document, WINDOW):
+        read, used = grid[part], document[part] >= 0
         gradient[dense] = 0
-        hidden, kept = _forward(p, symbols, fresh, state)
+        hidden, kept = _forward(p, read, fresh, state[part[1]])
         state = hidden[-1]
-        _, back = _outputs(p, hidden[1:][used], wanted[part][used], g)
-        after = np.zeros((len(symbols), width, h), np.float32)
+        _, back = _outputs(p, starts, hidden[1:][used], wanted[part][used], g)
+        after = np.zeros((*read.shape, h), np.float32)
         after[used] = back
-        above, below = np.empty((2, len(symbols), width, 3 * h), np.float32)
-        carried = np.zeros((width, h), np.float32)
-        for t in range(len(symbols) - 1, -1, -1):
+        above, below = np.empty((2, *read.shape, 3 * h), np.float32)
+        carried = np.zeros((read.shape[1], h), np.float32)
+        for t in range(len(read) - 1, -1, -1):
             before, gates, inner, new = kept[t]
             update, reset = gates[:, :h], gates[:, h:]
             carried += after[t]
@@ -189,7 +230,7 @@ def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.nd
             carried = (carried * update + below[t] @ p["carry"].T) * fresh[t][:, None]
         g["carry"] += np.concatenate([k[0] for k in kept]).T @ below.reshape(-1, 3 * h)
         n = max(1, int(used.sum()))
-        flat_symbols = symbols.ravel()
+        flat_symbols = read.ravel()
         order = np.argsort(flat_symbols, kind="stable")
         ordered = flat_symbols[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
