@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import bag, write_raw
 from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.plans import daily
+from vaultmart.plans.marts_over_runs import order_fact_changes, orders_over_runs
 from vaultmart.plans.warehouse import Warehouse
 from vaultmart.sources.store import TableStore
 
@@ -195,15 +196,37 @@ def test_inventory_flags(spark, raw_root):
 
 def test_results_of_all_runs_equal_those_of_each_run(spark, raw_root, replayed, tmp_path):
     wh = Warehouse(spark, raw_root, CAL, materialize=False)
-    at_once = daily.backfill_model_tests(wh, TableStore(spark, str(tmp_path)))
-    each = [replayed.union(f"model_tests/{layer}", CAL.last_run_time, inclusive=True) for layer in ("staging", "vault")]
-    assert bag(at_once.collect()) == bag(each[0].unionByName(each[1]).select(*at_once.columns).collect())
-    assert at_once.count() == 68 * 4
+    at_once = daily.backfill_model_tests(wh, TableStore(spark, str(tmp_path))).drop("layer")
+    each = [replayed.union(f"model_tests/{layer}", CAL.last_run_time, inclusive=True) for layer in ("staging", "vault", "marts")]
+    assert bag(at_once.collect()) == bag(each[0].unionByName(each[1]).unionByName(each[2]).select(*at_once.columns).collect())
+    assert at_once.count() == (68 + 61) * 4
     failures = {(r.run_date.day, r.table_name, r.test_name, r.column_name): (r.failures, r.status) for r in at_once.collect()}
     assert [failures[d, "stg_customers", "not_null", "email"] for d in (1, 3, 4)] == [(0, "pass"), (0, "pass"), (1, "error")]
     # o2's product 9 arrives on the third day
     assert [failures[d, "stg_orders", "relationships", "product_id"] for d in (1, 2, 3)] == [(1, "warn"), (1, "warn"), (0, "pass")]
-    assert not replayed.latest("model_tests/marts").isEmpty()
+
+
+def test_failed_expectations_of_all_runs_equal_those_of_each_run(spark, raw_root, replayed, tmp_path):
+    wh = Warehouse(spark, raw_root, CAL, materialize=False)
+    at_once = daily.backfill_quarantine(wh, TableStore(spark, str(tmp_path)))
+    columns = ["dag_run_id", "source_table", "failed_expectation", "failed_column"]
+    count = F.get_json_object("failure_details", "$.result.unexpected_count").cast("long")
+    each = [replayed.union(f"quarantine/{layer}_checkpoint", CAL.last_run_time, inclusive=True).select(*columns, count) for layer in ("staging", "marts")]
+    assert bag(at_once.select(*columns, "unexpected_count").collect()) == bag(each[0].unionByName(each[1]).collect())
+    samples = {(r.run_date.day, r.failed_column): r.raw_record for r in at_once.where("source_table = 'stg_returns'").collect()}
+    assert samples[3, "return_reason"] == '["changed mind"]' and (2, "return_reason") not in samples
+
+
+def test_order_fact_changes_are_what_differs_between_runs(spark, raw_root, replayed):
+    wh = Warehouse(spark, raw_root, CAL, materialize=False)
+    changes = order_fact_changes(orders_over_runs(wh.staging_over_runs())).collect()
+    expected, before = [], {}
+    for day in CAL.days():
+        now = {r.order_id: r for r in replayed.latest("fact_orders", CAL.run_time(day), inclusive=True).collect()}
+        expected += [(day, key, "update" if key in before else "insert", *row[1:]) for key, row in now.items() if before.get(key) != row]
+        before = now
+    assert bag(changes) == bag(expected)
+    assert sum(r.change == "update" for r in changes) > 0
 
 
 def test_errors_stop_later_layers_only_with_blocking(spark, raw_root, replayed, tmp_path):

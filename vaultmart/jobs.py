@@ -575,10 +575,35 @@ def replay_daily_batches(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def daily_model_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Result of every staging and vault model test after each daily run of the year."""
+    """Result of every staging and vault model test after each daily run of the year; those of the marts are kept too."""
     from vaultmart.plans import daily
 
-    return daily.backfill_model_tests(_wh(spark, root), _store(spark, "model-tests"))
+    return daily.backfill_model_tests(_wh(spark, root), _store(spark, "model-tests")).where("layer <> 'marts'").drop("layer")
+
+
+def daily_mart_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Result of every model test of the dimensions and facts after each daily run of the year."""
+    from vaultmart.plans import daily
+
+    return daily.backfill_model_tests(_wh(spark, root), _store(spark, "mart-tests")).where("layer = 'marts'").drop("layer")
+
+
+def quarantine_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The failed expectations of each daily run of the year, as appended to the quarantine table."""
+    from vaultmart.plans import daily
+
+    return daily.backfill_quarantine(_wh(spark, root), _store(spark, "quarantine")).select(
+        "run_date", F.col("source_table").alias("table_name"), "rule_no", F.col("failed_column").alias("column_name"), "unexpected_count")
+
+
+def order_fact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each daily run inserted into the order fact or changed there, from the table that keeps these changes."""
+    from vaultmart.plans import marts_over_runs
+
+    wh, store = _wh(spark, root), _store(spark, "changes")
+    orders = wh.keep(marts_over_runs.orders_over_runs(wh.staging_over_runs()))
+    store.write("order_fact_changes", wh.calendar.last_run_time, marts_over_runs.order_fact_changes(orders))
+    return store.latest("order_fact_changes")
 
 
 def stream_stage_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,7 @@ def _json_value(v):
     return v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else v
 
 
-def _violates(e: Expectation, c: Column) -> Column:
+def violates(e: Expectation, c: Column) -> Column:
     if e.kind == "not_null":
         return c.isNull()
     if e.kind == "between":
@@ -226,7 +226,7 @@ def evaluate_expectations(tables: dict[str, DataFrame], suite: list[Expectation]
                 n = F.count(F.lit(1))
                 success, observed = _within(n, e), n.cast("string")
             elif e.kind in ("not_null", "between", "in_set", "regex"):
-                unexpected = F.count_if(_violates(e, F.col(e.column))).cast("bigint")
+                unexpected = F.count_if(violates(e, F.col(e.column))).cast("bigint")
                 success = unexpected == 0
             elif e.kind in ("mean", "stdev", "max", "min"):
                 c = F.col(e.column)
@@ -274,7 +274,7 @@ def offending_values(df: DataFrame, e: Expectation, limit: int = 20) -> DataFram
     elif e.kind == "not_null":
         vals = df.where(c.isNull()).select(c.alias("v")).limit(1)
     else:
-        vals = df.where(_violates(e, c)).select(c.alias("v")).distinct()
+        vals = df.where(violates(e, c)).select(c.alias("v")).distinct()
     top = vals.orderBy(F.col("v").asc_nulls_first()).limit(limit)
     return top.agg(F.to_json(F.array_sort(F.collect_list(F.struct(F.col("v")))).getField("v")).alias("raw_record"))
 

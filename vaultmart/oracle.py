@@ -61,7 +61,6 @@ def oracle_queries(calendar: BatchCalendar = SHOP_CALENDAR) -> dict[str, str]:
         "point_in_time_orders": POINT_IN_TIME_ORDERS_SQL,
         "dim_customer": _table("dim_customer"),
         "dim_product": _table("dim_product"),
-        "dim_date": _table("dim_date"),
         "fact_orders": _table("fact_orders"),
         "fact_returns": _table("fact_returns"),
         "fact_inventory": _table("fact_inventory"),

@@ -25,8 +25,10 @@ from vaultmart.functions.calendar import BatchCalendar
 from vaultmart.operators import quality
 from vaultmart.operators.quality_history import model_tests_per_run
 from vaultmart.plans import analytics, marts, snapshot, staging, suites, vault
+from vaultmart.plans.marts_over_runs import failed_expectations, marts_over_runs
 from vaultmart.plans.warehouse import Warehouse
 from vaultmart.sources.raw import raw_feeds
+from vaultmart.session import stored
 from vaultmart.sources.store import TableStore
 
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_returns", "stg_inventory"]
@@ -34,7 +36,7 @@ HUB_TABLES = ["hub_customer", "hub_product", "hub_order"]
 APPEND_TABLES = HUB_TABLES + ["lnk_order_product"]
 SAT_TABLES = ["sat_customer_details", "sat_product_details"]
 MART_TABLES = ["dim_customer", "dim_product", "dim_date", "fact_orders", "fact_returns", "fact_inventory", "obt_orders"]
-QUARANTINE_TABLES = ["quarantine/staging_checkpoint", "quarantine/marts_checkpoint"]
+QUARANTINE_TABLES = ["quarantine/staging_checkpoint", "quarantine/marts_checkpoint", "quarantine/backfill"]
 REPORT_TABLES = STAGING_TABLES + APPEND_TABLES + SAT_TABLES + ["customer_snapshot"] + MART_TABLES + ["quarantine"]
 
 # layer names in run order; a run can be stopped after any of them
@@ -123,7 +125,7 @@ def run_day(
     if _record_model_tests(store, "marts", load_ts, day, dims | facts, suites.marts_model_tests()) and blocking:
         return
 
-    ob = marts.orders_base(facts["fact_orders"], dims["dim_customer"], dims["dim_product"], dims["dim_date"])
+    ob = stored(marts.orders_base(facts["fact_orders"], dims["dim_customer"], dims["dim_product"], dims["dim_date"]), "orders_base")
     store.write("obt_orders", load_ts, analytics.obt_orders(ob, st["stg_returns"], facts["fact_inventory"]))
     done("wide_table")
 
@@ -150,20 +152,37 @@ def _record_model_tests(store: TableStore, layer: str, load_ts: dt.datetime, day
     return not store.latest(table, load_ts, inclusive=True).where(F.col("status") == "error").isEmpty()
 
 
-def backfill_model_tests(wh: Warehouse, store: TableStore) -> DataFrame:
-    """Keep the staging and vault test results of every run of the calendar, as runs without blocking give them."""
+def backfill_model_tests(wh: Warehouse, store: TableStore, marts_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Keep the staging, vault and mart test results of every run of the calendar, as runs without blocking give them."""
     runs = wh.calendar.runs(wh.spark)
     staged = model_tests_per_run(wh.staging_over_runs(), suites.staging_model_tests(), runs)
     vaulted = model_tests_per_run(wh.vault_over_runs(), suites.vault_model_tests(), runs)
-    store.write("model_tests/backfill", wh.calendar.last_run_time, staged.unionByName(vaulted))
+    built = model_tests_per_run(marts_tables or marts_over_runs(wh), suites.marts_model_tests(), runs)
+    results = None
+    for layer, part in (("staging", staged), ("vault", vaulted), ("marts", built)):
+        part = part.withColumn("layer", F.lit(layer))
+        results = part if results is None else results.unionByName(part)
+    store.write("model_tests/backfill", wh.calendar.last_run_time, results)
     return store.latest("model_tests/backfill")
 
 
-def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: BatchCalendar, model_tests: bool = False) -> None:
+def backfill_quarantine(wh: Warehouse, store: TableStore, marts_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Keep the failed expectations of every run of the calendar, each with its run's date and id."""
+    found = failed_expectations(wh, marts_tables)
+    details = F.to_json(F.struct("rule_no", "unexpected_count", "observed_value"))
+    store.write("quarantine/backfill", wh.calendar.last_run_time, found.select(
+        "run_date", F.col("table_name").alias("source_table"), "rule_no", F.col("expectation_type").alias("failed_expectation"),
+        F.col("column_name").alias("failed_column"), "unexpected_count", "raw_record", details.alias("failure_details"),
+        F.concat(F.lit("scheduled__"), F.col("run_date").cast("string")).alias("dag_run_id")))
+    return store.latest("quarantine/backfill")
+
+
+def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: BatchCalendar, checks: bool = False) -> None:
     """Write the vault and snapshot state after every run of ``calendar`` as the last run's tables.
 
     Equal to running each day's vault and snapshot loads in order; later days
-    continue with ``run_day``.  ``model_tests`` also keeps every run's test results.
+    continue with ``run_day``.  ``checks`` also keeps every run's model test
+    results and failed expectations.
     """
     wh = Warehouse(spark, raw_root, calendar)
     load_ts = calendar.last_run_time
@@ -173,8 +192,10 @@ def backfill(spark: SparkSession, raw_root: str, store: TableStore, calendar: Ba
         ("sat_product_details", wh.sat_product_details), ("customer_snapshot", wh.customer_snapshot),
     ):
         store.write(name, load_ts, df)
-    if model_tests:
-        backfill_model_tests(wh, store)
+    if checks:
+        built = marts_over_runs(wh)
+        backfill_model_tests(wh, store, built)
+        backfill_quarantine(wh, store, built)
 
 
 def table_counts(store: TableStore, load_ts: dt.datetime, tables: list[str] = REPORT_TABLES) -> DataFrame:
@@ -182,15 +203,11 @@ def table_counts(store: TableStore, load_ts: dt.datetime, tables: list[str] = RE
     spark = store.spark
     rows = []
     for t in tables:
-        if t in APPEND_TABLES:
-            df = store.union(t, load_ts, inclusive=True)
-        elif t == "quarantine":
+        if t == "quarantine":
             parts = [store.union(q, load_ts, inclusive=True) for q in QUARANTINE_TABLES]
-            parts = [p for p in parts if p is not None]
-            df = parts[0].unionByName(parts[1]) if len(parts) == 2 else (parts[0] if parts else None)
         else:
-            df = store.latest(t, load_ts, inclusive=True)
-        rows.append((t, 0 if df is None else df.count()))
+            parts = [(store.union if t in APPEND_TABLES else store.latest)(t, load_ts, inclusive=True)]
+        rows.append((t, sum(df.count() for df in parts if df is not None)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -198,13 +215,14 @@ def transform_daily_run(spark: SparkSession, raw_root: str, store: TableStore, c
                         full_runs: int = 1) -> DataFrame:
     """Bring the warehouse up to the calendar's last day and report every table's rows.
 
-    The vault and snapshot are backfilled in one pass through the day before
-    the last ``full_runs`` days, which then run as full daily runs.
+    The vault, the snapshot and the results of every run's checks are
+    backfilled in one pass through the day before the last ``full_runs`` days,
+    which then run as full daily runs.
     """
     days = calendar.days()
     head, tail = days[:-full_runs], days[-full_runs:]
     if head:
-        backfill(spark, raw_root, store, calendar.until(head[-1]), model_tests=True)
+        backfill(spark, raw_root, store, calendar.until(head[-1]), checks=True)
     for d in tail:
         run_day(spark, raw_root, store, d, calendar)
     return table_counts(store, calendar.last_run_time)

@@ -37,7 +37,8 @@ class Warehouse:
         self.calendar = calendar
         self._raw: dict[str, DataFrame] = {}
 
-    def _m(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, written first if layers are to be."""
         return stored(df, "layer") if self.materialize else df
 
     @property
@@ -85,20 +86,24 @@ class Warehouse:
             "stg_customers": self.stg_customers, "stg_products": self.stg_products,
             "stg_orders": self.stg_orders, "stg_returns": self.stg_returns,
         }
-        return {k: self._m(v) for k, v in tables.items()} if materialized else tables
+        return {k: self.keep(v) for k, v in tables.items()} if materialized else tables
 
     # ------------------------------------------------------------------ vault
     @cached_property
     def customer_versions(self) -> DataFrame:
-        return self._m(self.versions("stg_customers"))
+        return self.keep(self.versions("stg_customers"))
 
     @cached_property
     def product_versions(self) -> DataFrame:
-        return self._m(self.versions("stg_products"))
+        return self.keep(self.versions("stg_products"))
 
     @cached_property
     def order_versions(self) -> DataFrame:
-        return self._m(self.versions("stg_orders"))
+        return self.keep(self.versions("stg_orders"))
+
+    @cached_property
+    def return_versions(self) -> DataFrame:
+        return self.keep(self.versions("stg_returns"))
 
     @cached_property
     def hub_customer(self) -> DataFrame:
@@ -146,16 +151,13 @@ class Warehouse:
     # -------------------------------------------------------- tables per run
     def staging_over_runs(self) -> dict[str, DataFrame]:
         """Staged rows of all runs with the run days that first hold them (``since``) and no longer do (``until``)."""
-        versions = {
-            "stg_customers": self.customer_versions, "stg_products": self.product_versions,
-            "stg_orders": self.order_versions, "stg_returns": self._m(self.versions("stg_returns")),
-        }
-        return {
-            name: df.withColumn(
-                "until", F.lead("run_day").over(Window.partitionBy(staging.FEEDS[name].key).orderBy("run_day"))
-            ).withColumnRenamed("run_day", "since")
-            for name, df in versions.items()
-        }
+        return {name: self.over_runs(name) for name in ("stg_customers", "stg_products", "stg_orders", "stg_returns")}
+
+    def over_runs(self, name: str) -> DataFrame:
+        written = {"stg_customers": "customer_versions", "stg_products": "product_versions", "stg_orders": "order_versions", "stg_returns": "return_versions"}
+        versions = getattr(self, written[name]) if name in written else self.keep(self.versions(name))
+        until = F.lead("run_day").over(Window.partitionBy(staging.FEEDS[name].key).orderBy("run_day"))
+        return versions.withColumn("until", until).withColumnRenamed("run_day", "since")
 
     def vault_over_runs(self) -> dict[str, DataFrame]:
         """Vault rows of all runs with ``since`` and ``until`` as in ``staging_over_runs``."""
@@ -171,11 +173,11 @@ class Warehouse:
     # ------------------------------------------------------------------ marts
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._m(marts.dim_customer(self.hub_customer, self.sat_customer_details))
+        return self.keep(marts.dim_customer(self.hub_customer, self.sat_customer_details))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._m(marts.dim_product(self.hub_product, self.sat_product_details))
+        return self.keep(marts.dim_product(self.hub_product, self.sat_product_details))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -183,11 +185,11 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._m(marts.fact_orders(self.stg_orders, self.stg_returns, self.dim_customer, self.dim_product, self.dim_date))
+        return self.keep(marts.fact_orders(self.stg_orders, self.stg_returns, self.dim_customer, self.dim_product, self.dim_date))
 
     @cached_property
     def fact_returns(self) -> DataFrame:
-        return self._m(marts.fact_returns(self.stg_returns, self.stg_orders, self.dim_customer, self.dim_product, self.dim_date))
+        return self.keep(marts.fact_returns(self.stg_returns, self.stg_orders, self.dim_customer, self.dim_product, self.dim_date))
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
@@ -195,11 +197,11 @@ class Warehouse:
 
     @cached_property
     def orders_base(self) -> DataFrame:
-        return self._m(marts.orders_base(self.fact_orders, self.dim_customer, self.dim_product, self.dim_date))
+        return self.keep(marts.orders_base(self.fact_orders, self.dim_customer, self.dim_product, self.dim_date))
 
     @cached_property
     def obt_orders(self) -> DataFrame:
-        return self._m(analytics.obt_orders(self.orders_base, self.stg_returns, self.fact_inventory))
+        return self.keep(analytics.obt_orders(self.orders_base, self.stg_returns, self.fact_inventory))
 
     def mart_tables(self) -> dict[str, DataFrame]:
         return {
