@@ -87,7 +87,8 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``text`` is the formatted conversation and ``loss`` the spans (start, length),
     in characters from 0, that a model is trained on: the texts of the
-    assistant's turns.  NULL roles and texts are empty.  See ``best_branches``.
+    assistant's turns.  NULL roles and texts are empty; messages without a tree
+    (NULL) belong to no conversation and are left out.  See ``best_branches``.
     """
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
     head = F.concat(F.lit(TURN), role, F.lit(TEXT))

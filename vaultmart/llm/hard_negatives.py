@@ -211,7 +211,7 @@ def best_in_windows(blocks: DataFrame, anchors: DataFrame, width: int, k: int, s
 
 
 def hard_negatives(
-    vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 10, least: int = 30, most: int = 90,
+    vectors: DataFrame, anchors: Column | str, positives: int = 5, negatives: int = 10, least: int = 30, most: int = 90,
     scale: int = 256, id_col: str = "vec_id", label_col: str = "label", vector_col: str = "embedding",
 ) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) for the rows that ``anchors`` selects.
@@ -232,7 +232,7 @@ def hard_negatives(
     rows = stored(rows.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
         F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"),
-        anchors.alias("asks"), F.monotonically_increasing_id().alias("anchor")), "vectors")
+        (F.expr(anchors) if isinstance(anchors, str) else anchors).alias("asks"), F.monotonically_increasing_id().alias("anchor")), "vectors")
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     blocks = write_blocks(rows, width)
     all_ = F.array(F.struct(F.lit(-(1 << 63)).cast("long").alias("low"), F.lit((1 << 63) - 1).cast("long").alias("high")))

@@ -160,8 +160,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a model fitted on ``labels`` rejects; all columns and whole texts stay."""
+    """``docs`` without the documents that a model fitted on ``labels`` rejects; all columns and whole texts stay.
+
+    Without any usable label there is nothing to reject by, and all documents stay.
+    """
     model = fit_quality(docs, labels)
+    if not model.weights.any():
+        return docs
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
 
