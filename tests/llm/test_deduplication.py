@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from vaultmart.llm.graph import connected_components, local_roots
-from vaultmart.llm.line_dedup import dedupe_lines
+from vaultmart.llm.line_dedup import repeated_lines, dedupe_lines
 from vaultmart.llm.ngram_join import ngram_components, without_near_copies
 from vaultmart.llm.similar import similar_pairs
 from vaultmart.llm.vector_dedup import near_vectors
@@ -150,3 +150,24 @@ def test_vectors_equal_brute_force(spark):
     wanted = {i: (int(near[i].sum()), int(low[i]), int(low[i]) == i) for i in range(400)}
     wanted |= {i: (0, i, True) for i in (900, 901, 902, 903, 904, 907)} | {905: (1, 905, True), 906: (1, 905, False)}
     assert near.sum() > 500 and found == wanted
+
+
+def test_many_short_lines_link_as_in_a_full_comparison(spark):
+    """5,000 made-up lines of few syllables, which share many shingles by chance, some with one changed letter."""
+    draw = np.random.default_rng(8)
+    syllables = ["ta", "ri", "mo", "ne", "ka", "lu", "so", "vi"]
+    lines = ["".join(draw.choice(syllables, int(n))) for n in draw.integers(10, 30, 4000)]
+    lines += [line[:i] + "x" + line[i + 1 :] for line, i in zip(lines[:1000], draw.integers(0, 20, 1000))]
+    lines = list(dict.fromkeys(lines))
+    sets = [{line[i : i + 3] for i in range(len(line) - 2)} for line in lines]
+    names = {shingle: i for i, shingle in enumerate(sorted(set().union(*sets)))}
+    matrix = np.zeros((len(sets), len(names)), np.float32)
+    for i, own in enumerate(sets):
+        matrix[i, [names[x] for x in own]] = 1
+    common, size = matrix @ matrix.T, matrix.sum(1)
+    root = list(range(len(lines)))
+    for a, b in zip(*np.nonzero(np.triu(100 * common >= 80 * (size[:, None] + size - common), 1))):
+        low, high = sorted((root[a], root[b]))
+        root = [low if x == high else x for x in root]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(6)).collect()
+    assert sorted(r.id for r in found) == [i for i, x in enumerate(root) if x != i] and len(found) > 500

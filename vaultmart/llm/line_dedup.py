@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from vaultmart.llm.similar import (
     similar_pairs,
     verified_links,
 )
-from vaultmart.llm.words import SPACED, byte_slices, mix, sequence_hashes, span_hashes
+from vaultmart.llm.words import SLICE_BYTES, SPACED, byte_slices, mix, sequence_hashes, span_hashes
 from vaultmart.session import stored
 
 #: How lines are compared, by their number of characters (fewest, most): width of the shingles and values of a MinHash
@@ -88,6 +89,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not keys:
         return
     key, item = np.concatenate(keys), np.concatenate(items)
+    del keys, items
     order = np.argsort(key)
     shared = key[order][1:] == key[order][:-1]
     order = order[np.concatenate([[False], shared]) | np.concatenate([shared, [False]])]  # most bands have one line
@@ -105,24 +107,30 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from found.group_by(["a", "b", "many"]).aggregate([]).combine_chunks().to_batches()
 
 
+def _near(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
+    """Whether the two lines of each pair are near copies."""
+    n, near = len(left), np.zeros(len(left), bool)
+    for _, _, data, offsets in byte_slices(pa.concat_arrays([left, right]), 1 << 62):
+        for _, chosen, runs, cuts in character_shingles(data, offsets[:-1], offsets[1:]):
+            owner = np.repeat(chosen, np.diff(cuts))
+            pair, right_side = owner % n, owner >= n
+            marked = mix(runs + mix(pair.astype(np.uint64)))  # a shingle of one pair
+            sides = [(pair[side], *np.unique(marked[side], return_index=True)) for side in (~right_side, right_side)]
+            size = sum(np.bincount(pairs[at], minlength=n) for pairs, _, at in sides)
+            pairs, values, at = sides[0]
+            common = np.bincount(pairs[at[np.isin(values, sides[1][1], assume_unique=True)]], minlength=n)
+            near |= (common > 0) & (100 * common >= percent * (size - common))
+    return near
+
+
 def _similar(percent: int):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, near = batch.num_rows, np.zeros(batch.num_rows, bool)
-            both = pa.concat_arrays([batch["left"], batch["right"]])
-            found: dict[int, list] = {}
-            for first, _, data, offsets in byte_slices(both, 1 << 62):
-                for kind, chosen, runs, cuts in character_shingles(data, offsets[:-1], offsets[1:]):
-                    found[kind] = [np.repeat(chosen + first, np.diff(cuts)), runs]
-            for owner, runs in found.values():
-                pair, right = owner % n, owner >= n
-                marked = mix(runs + mix(pair.astype(np.uint64)))  # a shingle of one pair
-                sides = [np.unique(marked[side], return_index=True) for side in (~right, right)]
-                sizes = [np.bincount(pair[side][at], minlength=n) for side, (_, at) in zip((~right, right), sides, strict=True)]
-                same = np.isin(sides[0][0], sides[1][0], assume_unique=True)
-                common = np.bincount(pair[~right][sides[0][1][same]], minlength=n)
-                near |= (common > 0) & (100 * common >= percent * (sizes[0] + sizes[1] - common))
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            sizes = sum(pc.binary_length(batch[c]).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("left", "right"))
+            part = np.cumsum(sizes) // SLICE_BYTES  # pairs with about so many bytes are compared together
+            for start, end in zip(cuts := np.flatnonzero(np.diff(part, prepend=-1)), np.append(cuts[1:], batch.num_rows), strict=True):
+                own = batch.slice(start, end - start)
+                yield own.select(["a", "b"]).filter(pa.array(_near(own["left"], own["right"], percent)))
 
     return similar
 
@@ -184,7 +192,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     rows that repeat an id.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
-    buckets = bucket_count(docs)
+    buckets = 2 * bucket_count(docs)  # each line has many bands
     packed = rows.select("text").mapInArrow(_bands(percent, buckets), PACKED)
     met = stored(packed.repartition(buckets, "bucket").mapInArrow(_meetings, "a long, b long, many boolean").distinct(), "meetings")
     pairs = met.where("not many").select("a", "b")
