@@ -84,7 +84,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of lines that share a band with few others, and links along those that share one with many."""
     keys, items = [], []
     for batch in batches:
-        keys += [np.frombuffer(x, np.uint64) for x in batch["keys"].to_pylist()]
+        keys += [np.frombuffer(x, np.uint32) for x in batch["keys"].to_pylist()]
         items += [np.frombuffer(x, np.int64) for x in batch["items"].to_pylist()]
     if not keys:
         return

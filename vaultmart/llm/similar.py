@@ -57,10 +57,13 @@ def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) ->
 
 
 def packed_bands(keys: np.ndarray, items: np.ndarray, buckets: int, merge: bool = True) -> pa.RecordBatch:
-    """Band keys dealt to buckets, one row per bucket; with ``merge``, items that meet here already keep one of them per band."""
+    """Band keys dealt to buckets, one row per bucket; with ``merge``, items that meet here already keep one of them per band.
+
+    Without it, keys are cut to 32 bits, so a few items may meet by chance.
+    """
     flat, owner = keys.ravel(), np.repeat(items, keys.shape[1])
     if not merge:
-        return _dealt(flat, owner, buckets, [])
+        return _dealt(flat, owner, buckets, [], np.uint32)
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], owner[order]
     first = np.concatenate([[True], flat[1:] != flat[:-1]]) if len(flat) else np.zeros(0, bool)
@@ -71,8 +74,9 @@ def packed_bands(keys: np.ndarray, items: np.ndarray, buckets: int, merge: bool
     return _dealt(flat[first], owner[first], buckets, links)
 
 
-def _dealt(flat: np.ndarray, owner: np.ndarray, buckets: int, rows: list) -> pa.RecordBatch:
+def _dealt(flat: np.ndarray, owner: np.ndarray, buckets: int, rows: list, kind: type = np.uint64) -> pa.RecordBatch:
     target = (flat % np.uint64(buckets)).astype(np.int64)
+    flat = flat if kind is np.uint64 else (flat >> np.uint64(32)).astype(kind)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(buckets + 1))
     rows = rows + [(b, flat[order[i:j]].tobytes(), owner[order[i:j]].tobytes(), False) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
