@@ -483,41 +483,49 @@ def delimited_rejects(spark: SparkSession, root: str) -> DataFrame:
     return delimited.rejected_lines(_bulk(spark, root))
 
 
+def _bulk_store(spark: SparkSession):
+    from vaultmart.session import checkpoint_base
+    from vaultmart.sources.store import TableStore
+
+    return TableStore(spark, f"{checkpoint_base(spark)}/vaultmart/tpcds")
+
+
+def _replaced(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The typed rows of ``table`` after this load took the place of the one before."""
+    store = _bulk_store(spark)
+    delimited.replace_tables(_bulk(spark, root), store, dt.datetime.now(), [table])
+    return delimited.loaded_table(store, table)
+
+
 def load_store_sales(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.load_tolerant(_bulk(spark, root), "store_sales")
+    return _replaced(spark, root, "store_sales")
 
 
 def load_tpcds_customer(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.load_tolerant(_bulk(spark, root), "customer")
+    return _replaced(spark, root, "customer")
 
 
 def load_item(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.load_tolerant(_bulk(spark, root), "item")
+    return _replaced(spark, root, "item")
 
 
 def load_store_returns(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.load_tolerant(_bulk(spark, root), "store_returns")
+    return _replaced(spark, root, "store_returns")
 
 
 def load_date_dim(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.load_tolerant(_bulk(spark, root), "date_dim")
+    return _replaced(spark, root, "date_dim")
 
 
 def ingest_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Land the saved API pages into raw product and customer tables and return the landed rows.
+    """Append the saved API pages to the raw product and customer tables and return the rows of this landing.
 
-    The raw tables are created below the session's shared checkpoint folder
-    and appended to; the rows returned are read back from them.
+    The raw tables stand below the session's shared checkpoint folder; they are
+    created by the first landing and keep the rows of all.
     """
-    from vaultmart.session import fresh_work_dir
+    from vaultmart.session import checkpoint_base
 
-    raw_root = fresh_work_dir(spark, "landing")
-    ingest_and_append(spark, root, raw_root, INGEST_LOAD_TS)
-    products = spark.read.parquet(f"{raw_root}/raw_products").select(
-        F.lit("products").alias("feed"), F.col("product_id").alias("entity_id"), "raw_data", "ingested_at")
-    customers = spark.read.parquet(f"{raw_root}/raw_customers").select(
-        F.lit("customers").alias("feed"), F.col("customer_id").alias("entity_id"), "raw_data", "ingested_at")
-    return products.unionByName(customers)
+    return ingest_and_append(spark, root, f"{checkpoint_base(spark)}/vaultmart/raw", INGEST_LOAD_TS)
 
 
 # --------------------------------------------------- jobs that write tables
@@ -533,16 +541,14 @@ def tpcds_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     The tables stand below the session's shared checkpoint folder, and each
     load takes the place of the one before.
     """
-    from vaultmart.session import checkpoint_base
-    from vaultmart.sources.store import TableStore
-
-    store = TableStore(spark, f"{checkpoint_base(spark)}/vaultmart/tpcds")
-    return delimited.replace_tables(_bulk(spark, root), store, dt.datetime.now())
+    return delimited.replace_tables(_bulk(spark, root), _bulk_store(spark), dt.datetime.now())
 
 
 def ingest_and_append(spark: SparkSession, root: str, raw_root: str, load_ts: dt.datetime = INGEST_LOAD_TS) -> DataFrame:
     """Land the saved API pages and append them to the raw product and customer tables at ``raw_root``."""
-    landed = api.land_raw(api.explode_envelope(read_table(spark, root, "api_responses")), load_ts)
+    from vaultmart.session import stored
+
+    landed = stored(api.land_raw(api.explode_envelope(read_table(spark, root, "api_responses")), load_ts), "landed")  # pages are parsed once
     api.append_raw(landed, raw_root)
     return landed
 

@@ -43,11 +43,12 @@ def land_raw(records: DataFrame, load_ts: dt.datetime) -> DataFrame:
 def append_raw(landed: DataFrame, raw_root: str) -> None:
     """Append landed rows to ``<raw_root>/raw_products`` and ``<raw_root>/raw_customers``.
 
-    Append creates a table that is absent.  Landing never deduplicates; the
-    staging layer keeps the newest copy of each key.
+    Append creates a table that is absent, and earlier rows stay.  Rows lie in
+    one folder per day of arrival, so that readers of some days skip the rest.
+    Landing never deduplicates; the staging layer keeps the newest copy of each key.
     """
     for feed, table, id_col in (("products", "raw_products", "product_id"), ("customers", "raw_customers", "customer_id")):
         rows = landed.where(F.col("feed") == feed).select(
-            F.col("entity_id").alias(id_col), "raw_data", "ingested_at"
+            F.col("entity_id").alias(id_col), "raw_data", "ingested_at", F.to_date("ingested_at").alias("arrived")
         )
-        rows.write.mode("append").parquet(f"{raw_root.rstrip('/')}/{table}")
+        rows.write.mode("append").partitionBy("arrived").parquet(f"{raw_root.rstrip('/')}/{table}")

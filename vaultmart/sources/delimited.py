@@ -190,15 +190,16 @@ def preview(lines: DataFrame, table: str = "store_sales", n_cols: int = 5, n_row
     return chosen.select(*[f.alias(f"c{i}") for i, f in enumerate(split_fields(F.col("line"), n_cols))])
 
 
-def replace_tables(lines: DataFrame, store: TableStore, run: dt.datetime) -> DataFrame:
-    """Load all typed tables anew as version ``run`` of ``store`` and report lines loaded and rejected per table.
+def replace_tables(lines: DataFrame, store: TableStore, run: dt.datetime, tables: list[str] | None = None) -> DataFrame:
+    """Load typed tables (all if none are named) anew as version ``run`` of ``store``; report lines loaded and rejected per table.
 
     Each table's lines are parsed once; kept and rejected ones are written
     together and told apart by a flag.  ``loaded_table`` and ``loaded_rejects`` read the newest load
     only, so that earlier lines do not stay.
     """
     rows = []
-    for table, layout in LAYOUTS.items():
+    for table in tables or LAYOUTS:
+        layout = LAYOUTS[table]
         parsed = parse_lines(lines_of(lines, table), layout)
         source = [F.when(F.col("__rejected"), F.col(c)).alias(c) for c in ("file_path", "line_no", "line")]
         found = parsed.select(*source, *[name for name, _, _ in layout], F.col("__rejected").alias("rejected"))
