@@ -46,6 +46,11 @@ def _filled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return seen[ends] > seen[starts]
 
 
+def _alternating(outside: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A mask of runs of False and True, of these lengths in turn."""
+    return np.repeat(np.tile([False, True], len(inside)), np.stack([outside, inside], axis=1).ravel())
+
+
 def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each of KINDS its band size, the places of its lines, and the hashes of their shingles, A-Z as a-z, with offsets."""
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -55,12 +60,13 @@ def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     for fewest, most, width, band_rows in KINDS:
         chosen = np.flatnonzero((ends - starts >= fewest) & (ends - starts <= most))
         if len(chosen):
-            first, sizes = starts[chosen], (ends - starts)[chosen] - width + 1
-            runs = sequence_hashes(points, width)
-            inside = np.zeros(len(points) + 1, np.int64)
-            np.add.at(inside, first, 1)
-            np.add.at(inside, first + sizes, -1)
-            yield band_rows, chosen, runs[np.cumsum(inside)[: len(runs)] > 0], np.concatenate([[0], np.cumsum(sizes)])
+            first, last = starts[chosen], ends[chosen]
+            gaps = first - np.concatenate([[0], last[:-1]])
+            runs = sequence_hashes(points[: last[-1]][_alternating(gaps, last - first)], width)
+            sizes = last - first - width + 1
+            between = np.full(len(chosen), width - 1)  # runs that cross two lines
+            between[0] = 0
+            yield band_rows, chosen, runs[_alternating(between, sizes)], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def _bands(percent: int, buckets: int):

@@ -50,8 +50,8 @@ def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) ->
             lowest[i] = np.minimum.reduceat(scratch, starts)
         key = np.arange(1, bands + 1, dtype=np.uint64)[:, None]
         for own in lowest.reshape(bands, rows, -1).transpose(1, 0, 2):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + own)
-        keys[first:end] = key.T
+            key = key * np.uint64(0x9E3779B97F4A7C15) + own
+        keys[first:end] = mix(key).T
         first = end
     return keys
 

@@ -14,20 +14,29 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: Values that are hashed together, so that they stay in the processor's cache.
+_CACHED = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every output bit depends on every input bit."""
-    x = x.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(30)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
+    x = np.array(x, np.uint64, order="C")
+    flat = x.reshape(-1)
+    scratch = np.empty(min(len(flat), _CACHED), np.uint64)
+    for start in range(0, len(flat), _CACHED):
+        own = flat[start : start + _CACHED]
+        _scramble(own, scratch[: len(own)])
     return x
 
 
+def _scramble(x: np.ndarray, scratch: np.ndarray) -> None:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        x ^= np.right_shift(x, np.uint64(shift), out=scratch)
+        if factor > 1:
+            x *= np.uint64(factor)
+
+
 def seeds(n: int, stream: int) -> np.ndarray:
     """``n`` fixed pseudo-random 64-bit values; ``stream`` names the set."""
     first = np.uint64((stream << 32) % 2**64)
@@ -130,10 +139,15 @@ def sequence_hashes(values: np.ndarray, width: int) -> np.ndarray:
     n = len(values) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i, factor in enumerate(seeds(width, 3) | np.uint64(1)):
-        total += values[i : i + n] * factor
-    return mix(total)
+    total, factors = np.empty(n, np.uint64), seeds(width, 3) | np.uint64(1)
+    scratch = np.empty(min(n, _CACHED), np.uint64)
+    for start in range(0, n, _CACHED):
+        own = total[start : start + _CACHED]
+        np.multiply(values[start : start + len(own)], factors[0], out=own)
+        for i in range(1, width):
+            own += np.multiply(values[start + i : start + i + len(own)], factors[i], out=scratch[: len(own)])
+        _scramble(own, scratch[: len(own)])
+    return total
 
 
 def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
