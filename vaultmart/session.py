@@ -6,9 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Whether Spark removes an execution's shuffle files as soon as it ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vaultmart") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
