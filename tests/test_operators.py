@@ -100,3 +100,17 @@ def test_scd2_step_opens_and_closes_versions_and_is_idempotent(spark):
     rows = sorted((r.k, r.c, r.vf, r.vt) for r in v2.collect())
     assert rows == [(1, "a", t1, t2), (1, "a2", t2, None), (2, "b", t1, None)]
     assert bag(again.collect()) == bag(v2.collect())
+
+
+def test_point_in_time_join_of_a_busy_key(spark):
+    """One key holds nearly all rows, so its versions are handed from chunk to chunk; made-up rows."""
+    span = lambda i: (dt.datetime(2024, 1, 1) + dt.timedelta(hours=10 * i), None if i == 39 else dt.datetime(2024, 1, 1) + dt.timedelta(hours=10 * i + (7 if i % 5 == 0 else 10)))
+    versions = [(1, f"v{i}", *span(i)) for i in range(40)] + [(2, "other", dt.datetime(2024, 1, 3), None)]
+    facts = [(n, 1, dt.datetime(2023, 12, 31) + dt.timedelta(minutes=17 * n)) for n in range(1800)]
+    facts += [(5000, 2, dt.datetime(2024, 1, 3)), (5001, 2, dt.datetime(2024, 1, 2)), (5002, None, dt.datetime(2024, 1, 5)), (5003, 1, None), (5004, 9, dt.datetime(2024, 1, 5))]
+    facts += [(6000 + n, 1, dt.datetime(2024, 1, 8)) for n in range(900)]  # all at one time
+    v = spark.createDataFrame(versions, "k int, name string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    f = spark.createDataFrame(facts, "n int, k int, at timestamp_ntz")
+    got = {r["n"]: r["name"] for r in point_in_time_join(f, v, "k", F.col("at"), take=["name"]).collect()}
+    valid = lambda k, at: next((name for key, name, a, b in versions if k == key and at and a <= at and (b is None or at < b)), None)
+    assert got == {n: valid(k, at) for n, k, at in facts}

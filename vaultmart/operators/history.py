@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.session import stored
+
 
 def new_rows(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``existing`` (a shuffled anti join,
@@ -96,14 +98,34 @@ def point_in_time_join(
 
     Intervals are half-open, [valid_from, valid_to), and a NULL valid_to is
     open, so a fact on a boundary takes the newer version.  Facts before the
-    first version, or with a NULL key or time, keep NULLs.
+    first version, in a gap, or with a NULL key or time, keep NULLs.  The
+    versions of one key must not overlap.
+
+    Facts and versions are merged in order of key and time, and each fact takes
+    the last version before it, so the work grows with their number and not
+    with facts times versions of a key.  A busy key is cut into chunks; the
+    last version of earlier chunks is handed on to the next, one row per chunk.
     """
     take = take or [c for c in versions.columns if c != key]
-    v = versions.select(F.col(key).alias("__vkey"), *[F.col(c).alias(f"__v_{c}") for c in set(take) | {valid_from, valid_to}])
-    cond = (
-        (facts[key] == v["__vkey"])
-        & (v[f"__v_{valid_from}"] <= at)
-        & (v[f"__v_{valid_to}"].isNull() | (at < v[f"__v_{valid_to}"]))
-    )
-    j = facts.join(v, cond, "left")
-    return j.select(facts["*"], *[F.col(f"__v_{c}").alias(c) for c in take])
+    version = F.struct(F.col(valid_to).alias("until"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(take)])
+    starts = versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).select(
+        F.col(key).alias("__k"), F.col(valid_from).alias("__at"), version.alias("__version"))
+    asked = facts.select(
+        F.col(key).alias("__k"), at.cast(versions.schema[valid_from].dataType).alias("__at"),
+        F.struct(*[F.col(f"`{c}`") for c in facts.columns]).alias("__fact"))
+    merged = starts.unionByName(asked, allowMissingColumns=True)
+    order = [F.col("__at").asc_nulls_first(), F.col("__fact").isNotNull(), F.col("__version.until").asc_nulls_last(), F.xxhash64("__fact")]
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # written, so that every step below sees the same chunks
+    merged = stored(merged.repartitionByRange(n, "__k", *order).withColumn("__chunk", F.spark_partition_id()), "merged")
+
+    newest = F.max_by("__version", F.struct("__at", F.col("__version.until").isNull(), "__version.until")).alias("__version")
+    last = merged.where("__version is not null").groupBy("__k", F.col("__chunk").alias("__from")).agg(newest)
+    firsts = merged.groupBy("__chunk").agg(F.min("__k").alias("__k"))  # only a chunk's first key has earlier chunks
+    handed = last.join(F.broadcast(firsts), "__k").where("__from < __chunk")
+    handed = handed.groupBy("__k", "__chunk").agg(F.max_by("__version", "__from").alias("__handed"))
+    before = Window.partitionBy("__k", "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = merged.withColumn("__seen", F.last("__version", ignorenulls=True).over(before)).where("__fact is not null")
+    found = found.join(F.broadcast(handed), ["__k", "__chunk"], "left").withColumn("__v", F.coalesce("__seen", "__handed"))
+    valid = F.col("__v.until").isNull() | (F.col("__at") < F.col("__v.until"))
+    return found.select("__fact.*", *[F.when(valid, F.col(f"__v.v{i}")).alias(c) for i, c in enumerate(take)])
