@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -183,6 +184,18 @@ def _link(percent: int):
     return link
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps whose results are stored.
+
+    They keep them until the driver's JVM has collected the plans, which may
+    take it half an hour.  Plans of the latest step are still held by its
+    listeners for a moment, hence the second round.
+    """
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_key, removed): the line numbers, from 0, that repeat an earlier line, for texts that have any.
 
@@ -201,10 +214,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     buckets = 2 * bucket_count(docs)  # each line has many bands
     packed = rows.select("text").mapInArrow(_bands(percent, buckets), PACKED)
     met = stored(packed.repartition(buckets, "bucket").mapInArrow(_meetings, "a long, b long, many boolean").distinct(), "meetings")
+    _free_shuffles(docs.sparkSession)
     pairs = met.where("not many").select("a", "b")
     lines = rows.select("text").mapInArrow(_line_texts, "item long, line string")
     needed = met.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     lines = stored(lines.join(needed, "item").groupBy("item").agg(F.min("line").alias("line")), "texts")
+    _free_shuffles(docs.sparkSession)
     texts = lambda item, line: lines.select(F.col("item").alias(item), F.col("line").alias(line))
     links = pairs.join(texts("a", "left"), "a").join(texts("b", "right"), "b").mapInArrow(_similar(percent), "a long, b long")
     many = met.where("many").select("a", "b")
@@ -212,6 +227,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
         groups = connected_components(many).select(F.col("node").alias("item"), F.col("component").alias("grp"))
         links = links.unionByName(verified_links(lines.join(groups, "item"), "line", _link(percent)))
     linked = connected_components(links).select(F.col("node").alias("item"), "component")
+    _free_shuffles(docs.sparkSession)
 
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(_occurrences, f"id {kind}, text_key long, line int, item long")
