@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from vaultmart.llm.graph import connected_components, local_roots
-from vaultmart.llm.line_dedup import repeated_lines, dedupe_lines
+from vaultmart.llm import similar
+from vaultmart.llm.line_dedup import _unsettled, repeated_lines, dedupe_lines
 from vaultmart.llm.ngram_join import ngram_components, without_near_copies
 from vaultmart.llm.similar import similar_pairs
 from vaultmart.llm.vector_dedup import near_vectors
@@ -171,3 +172,34 @@ def test_many_short_lines_link_as_in_a_full_comparison(spark):
         root = [low if x == high else x for x in root]
     found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(6)).collect()
     assert sorted(r.id for r in found) == [i for i, x in enumerate(root) if x != i] and len(found) > 500
+
+
+def test_large_sets_of_lines_compare_only_what_is_not_linked_yet(spark, monkeypatch):
+    sets = spark.createDataFrame([(i, 1) for i in range(6)] + [(i, 2) for i in (0, 1, 2)], "item long, grp long")
+    components = spark.createDataFrame([(i, 0) for i in range(4)], "node long, component long")
+    left = _unsettled(sets, components)
+    assert sorted(map(tuple, left.collect())) == [(i, 1, i < 4) for i in range(6)]  # set 2 is settled
+
+    monkeypatch.setattr(similar, "BLOCK", 2)
+
+    def equal(texts):
+        values = np.array(texts.to_pylist())
+        a, b = np.nonzero(values[:, None] == values[None, :])
+        return a[a < b], b[a < b]
+
+    members = left.selectExpr("item", "grp", "joined", "case when item in (3, 5) then 'x' else string(item) end as line")
+    links = similar.verified_links(members, "line", equal).distinct().collect()
+    assert {tuple(sorted(r)) for r in links} == {(3, 5)}
+
+
+def test_many_near_copies_of_a_line_leave_one(spark):
+    draw = random.Random(5)
+    base = [draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200)]
+    lines = []
+    for i in range(90):  # each differs from its neighbours only a little, but the first from the last in much
+        base[(2 * i) % 200] = str(i % 10)
+        lines.append("".join(base))
+    draw.shuffle(lines)
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    removed = {r["id"] for r in repeated_lines(docs).collect()}
+    assert removed == set(range(1, 90))

@@ -28,8 +28,10 @@ from vaultmart.session import stored
 #: band.  One changed letter alters as many shingles as they are wide, so short lines need narrow ones; these are shared
 #: by chance more often, which longer bands make up for.  The ranges overlap, so that near copies meet in one of them.
 KINDS = [(8, 128, 3, 8), (79, 1 << 62, 8, 4)]
-#: Lines that share a band are compared pair by pair up to this number; more of them are compared as a group.
+#: Lines that share a band are compared pair by pair up to this number; more of them are compared as a set.
 FEW = 16
+#: Bands that are dealt out together.
+DEALT = 1 << 20
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,22 +75,33 @@ def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
 def _bands(percent: int, buckets: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, list] = {}
+            found: list[tuple[np.ndarray, np.ndarray]] = []
             for _, _, data, offsets in byte_slices(batch["text"]):
                 starts, ends, _ = _lines(data, offsets)
                 lines, places = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
                 lines = lines[np.argsort(places, kind="stable")]
                 for band_rows, chosen, values, runs in character_shingles(data, np.sort(starts[places]), np.sort(ends[places])):
-                    found.setdefault(band_rows, []).append((band_keys(values, runs, band_count(percent, band_rows), band_rows), lines[chosen]))
-            for own in found.values():
-                keys, items = zip(*own, strict=True)
-                yield packed_bands(np.concatenate(keys), np.concatenate(items), buckets, merge=False)
+                    keys = band_keys(values, runs, band_count(percent, band_rows), band_rows)
+                    found.append((keys.ravel(), np.repeat(lines[chosen], keys.shape[1])))
+                if sum(len(keys) for keys, _ in found) >= DEALT:
+                    yield _packed(found, buckets)
+                    found = []
+            if found:
+                yield _packed(found, buckets)
 
     return sketch
 
 
+def _packed(found: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    keys, items = (np.concatenate(x) for x in zip(*found, strict=True))
+    return packed_bands(keys[:, None], items, buckets, merge=False)
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that share a band with few others, and links along those that share one with many."""
+    """Pairs (a, b) of lines that share a band, and where ``many`` do, each line (a) with a number of their set (b).
+
+    Few lines are paired all with all, many only each with a next one, in an order that differs from band to band.
+    """
     keys, items = [], []
     for batch in batches:
         keys += [np.frombuffer(x, np.uint32) for x in batch["keys"].to_pylist()]
@@ -100,18 +113,29 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(key)
     shared = key[order][1:] == key[order][:-1]
     order = order[np.concatenate([[False], shared]) | np.concatenate([shared, [False]])]  # most bands have one line
+    if not len(order):
+        return
     order = order[np.lexsort((item[order], key[order]))]
     key, item = key[order], item[order]
-    new = np.concatenate([[True], (key[1:] != key[:-1]) | (item[1:] != item[:-1])]) if len(key) else np.zeros(0, bool)
+    new = np.concatenate([[True], (key[1:] != key[:-1]) | (item[1:] != item[:-1])])
     key, item = key[new], item[new]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     size = np.diff(np.append(first, len(key)))
     few, group = np.repeat(size <= FEW, size), np.repeat(np.arange(len(first)), size)
+    scrambled = mix(item.view(np.uint64))
+    members = mix(np.add.reduceat(scrambled, first)).view(np.int64)  # bands with the same lines are one set
+    found = [(item[~few], members[group[~few]], True)]
+    item_few, group_few = item[few], group[few]
     for step in range(1, FEW):
-        together = np.flatnonzero((group[step:] == group[:-step]) & (few[step:] | (step == 1)))
-        if len(together):
-            found = pa.table([pa.array(item[together]), pa.array(item[together + step]), pa.array(~few[together])], ["a", "b", "many"])
-            yield from found.group_by(["a", "b", "many"]).aggregate([]).combine_chunks().to_batches()
+        together = np.flatnonzero(group_few[step:] == group_few[:-step])
+        found.append((item_few[together], item_few[together + step], False))
+    item, group, key = item[~few], group[~few], mix(scrambled[~few] + key[~few])
+    item = item[np.lexsort((key, group))]
+    together = np.flatnonzero(group[1:] == group[:-1])
+    found.append((np.minimum(item[together], item[together + 1]), np.maximum(item[together], item[together + 1]), False))
+    for a, b, many in found:
+        if len(a):
+            yield from pa.table([pa.array(a), pa.array(b), pa.array(np.full(len(a), many))], ["a", "b", "many"]).group_by(["a", "b", "many"]).aggregate([]).combine_chunks().to_batches()
 
 
 def _near(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
@@ -184,6 +208,14 @@ def _link(percent: int):
     return link
 
 
+def _unsettled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets (item, grp) whose lines are not all linked yet; ``joined`` marks those of the largest component in a set."""
+    placed = sets.join(components.select(F.col("node").alias("item"), "component"), "item", "left").withColumn("component", F.coalesce("component", "item"))
+    parts = placed.groupBy("grp", "component").count()
+    largest = parts.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+    return placed.join(largest.where("parts > 1"), "grp").select("item", "grp", (F.col("component") == F.col("largest")).alias("joined"))
+
+
 def _free_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of steps whose results are stored.
 
@@ -217,15 +249,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     _free_shuffles(docs.sparkSession)
     pairs = met.where("not many").select("a", "b")
     lines = rows.select("text").mapInArrow(_line_texts, "item long, line string")
-    needed = met.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     lines = stored(lines.join(needed, "item").groupBy("item").agg(F.min("line").alias("line")), "texts")
     _free_shuffles(docs.sparkSession)
     texts = lambda item, line: lines.select(F.col("item").alias(item), F.col("line").alias(line))
     links = pairs.join(texts("a", "left"), "a").join(texts("b", "right"), "b").mapInArrow(_similar(percent), "a long, b long")
-    many = met.where("many").select("a", "b")
+    many = met.where("many").select(F.col("a").alias("item"), F.col("b").alias("grp"))
     if not many.isEmpty():
-        groups = connected_components(many).select(F.col("node").alias("item"), F.col("component").alias("grp"))
-        links = links.unionByName(verified_links(lines.join(groups, "item"), "line", _link(percent)))
+        links = stored(links, "pairs")
+        unsettled = _unsettled(many, connected_components(links))
+        links = links.unionByName(verified_links(lines.join(unsettled, "item"), "line", _link(percent)))
     linked = connected_components(links).select(F.col("node").alias("item"), "component")
     _free_shuffles(docs.sparkSession)
 

@@ -151,14 +151,19 @@ def verified_links(members: DataFrame, content: str, link: Callable[[pa.ChunkedA
     members: (item, grp, content), one row per item.  ``link`` gets the
     contents of a block and returns the places of linked pairs.  A group of
     more than BLOCK items is dealt to chunks, and every two chunks meet in a
-    task of their own, so that no task holds more than a few blocks.
+    task of their own, so that no task holds more than a few blocks.  Items of
+    a group that are known to be linked to each other, directly or through
+    others, may be marked in a column ``joined``; they meet only the other
+    items, of which each group has to have one.
     """
-    members = stored(members, "members")
-    chunks = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
+    members = stored(members if "joined" in members.columns else members.withColumn("joined", F.lit(False)), "members")
+    blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
+    chunks = members.groupBy("grp").agg(blocks(~F.col("joined")).alias("open"), blocks(F.col("joined")).alias("closed"))
+    dealt = lambda n: F.pmod(F.xxhash64("item"), F.col(n)).cast("int")
     cells = (
         members.join(chunks, "grp")
-        .withColumn("own", F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("own", F.when(F.col("joined"), F.col("open") + dealt("closed")).otherwise(dealt("open")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("open") - 1 + F.when(F.col("joined"), 0).otherwise(F.col("closed")))))
         .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "item", content)
     )
     keys = ["grp", "low", "high"]
