@@ -3,6 +3,7 @@
 import re
 
 from conftest import data_dir
+from helpers import write_raw
 from vaultmart.operators.ranking import grouped_rank
 from vaultmart.plans import analytics
 from vaultmart.plans.warehouse import Warehouse
@@ -12,6 +13,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _moved(spark, df) -> list[list[str]]:
+    """The columns that each exchange of the plan moves."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", df._jdf.queryExecution().explainString(mode))
+    return [re.sub(r"#\d+L?", "", columns).split(", ") for columns in found]
+
+
 def test_staging_reads_two_columns_and_limits_per_key_before_the_shuffle(spark):
     wh = Warehouse(spark, str(data_dir() / "sf0.001"), materialize=False)
     plan = _plan(wh.stg_orders)
@@ -33,3 +41,18 @@ def test_global_ranks_are_summed_in_several_ranges(spark):
     ranked = grouped_rank(spark.range(1000).withColumnRenamed("id", "v"), [], "v", partitions=4)
     assert len([path for path in ranked.inputFiles() if "/ranges-" in path]) == 4
     assert [(r.v, r["rank"]) for r in ranked.orderBy("rank").collect()] == [(999 - i, i + 1) for i in range(1000)]
+
+
+def test_records_and_wide_rows_are_moved_once(spark, workdir):
+    order = {"order_id": "o1", "customer_id": 1, "product_id": 1, "order_date": "2026-01-02", "total_amount": 5, "status": "SHIPPED"}
+    write_raw(spark, workdir, {"raw_orders": [(order, "2026-01-02 22:00:00")]})
+    wh = Warehouse(spark, workdir)
+    assert [sorted(c) for c in _moved(spark, wh.stg_orders)] == [["ingested_at", "order_id", "raw_data"]]
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        moved = _moved(spark, analytics.obt_orders(wh.orders_base, wh.stg_returns, wh.fact_inventory))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum("first_name" in columns for columns in moved) == 1
