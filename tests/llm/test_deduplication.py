@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vaultmart.llm.graph import connected_components, local_roots
 from vaultmart.llm import similar
-from vaultmart.llm.line_dedup import _unsettled, repeated_lines, dedupe_lines
+from vaultmart.llm.line_dedup import KINDS, _bands, _unsettled, repeated_lines, dedupe_lines
 from vaultmart.llm.ngram_join import ngram_components, without_near_copies
 from vaultmart.llm.similar import similar_pairs
 from vaultmart.llm.vector_dedup import near_vectors
@@ -192,6 +193,25 @@ def test_large_sets_of_lines_compare_only_what_is_not_linked_yet(spark, monkeypa
     assert {tuple(sorted(r)) for r in links} == {(3, 5)}
 
 
+def test_sets_that_overlap_are_compared_once(spark):
+    """Twenty sets hold the same lines but one each; a set apart from them stays as it is."""
+    sets = [(i, grp) for grp in range(100, 120) for i in range(20) if i != grp - 100] + [(i, 7) for i in (50, 51, 52)]
+    components = spark.createDataFrame([(i, 0) for i in range(15)] + [(50, 50), (51, 50)], "node long, component long")
+    left = {tuple(r) for r in _unsettled(spark.createDataFrame(sets, "item long, grp long"), components).collect()}
+    assert left == {(i, 0, i < 15) for i in range(20)} | {(50, 7, True), (51, 7, True), (52, 7, False)}
+
+
+def test_bands_of_short_and_long_lines_are_made_apart():
+    draw = random.Random(9)
+    text = "\n".join("".join(draw.choice("abcdefgh ") for _ in range(size)) for size in (40, 200, 300))
+    batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
+    lines = []
+    for kind in KINDS:
+        packed = pa.Table.from_batches(_bands(80, 4, kind)(iter([batch])))
+        lines.append(len(set(np.frombuffer(b"".join(packed["items"].to_pylist()), np.int64))))
+    assert lines == [1, 2]
+
+
 def test_many_near_copies_of_a_line_leave_one(spark):
     draw = random.Random(5)
     base = [draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,13 @@ def _alternating(outside: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return np.repeat(np.tile([False, True], len(inside)), np.stack([outside, inside], axis=1).ravel())
 
 
-def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of KINDS its band size, the places of its lines, and the hashes of their shingles, A-Z as a-z, with offsets."""
+def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kinds: list = KINDS) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of lines its band size, the places of its lines, and the hashes of their shingles, A-Z as a-z, with offsets."""
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
     points[(points >= 65) & (points <= 90)] += np.uint64(32)
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     starts, ends = before[starts], before[ends]
-    for fewest, most, width, band_rows in KINDS:
+    for fewest, most, width, band_rows in kinds:
         chosen = np.flatnonzero((ends - starts >= fewest) & (ends - starts <= most))
         if len(chosen):
             first, last = starts[chosen], ends[chosen]
@@ -72,7 +73,7 @@ def character_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
             yield band_rows, chosen, runs[_alternating(between, sizes)], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _bands(percent: int, buckets: int):
+def _bands(percent: int, buckets: int, kind: tuple):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -80,7 +81,7 @@ def _bands(percent: int, buckets: int):
                 starts, ends, _ = _lines(data, offsets)
                 lines, places = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
                 lines = lines[np.argsort(places, kind="stable")]
-                for band_rows, chosen, values, runs in character_shingles(data, np.sort(starts[places]), np.sort(ends[places])):
+                for band_rows, chosen, values, runs in character_shingles(data, np.sort(starts[places]), np.sort(ends[places]), [kind]):
                     keys = band_keys(values, runs, band_count(percent, band_rows), band_rows)
                     found.append((keys.ravel(), np.repeat(lines[chosen], keys.shape[1])))
                 if sum(len(keys) for keys, _ in found) >= DEALT:
@@ -141,16 +142,25 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _near(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
     """Whether the two lines of each pair are near copies."""
     n, near = len(left), np.zeros(len(left), bool)
+    bits = np.uint64(n.bit_length())  # a value is the number of its pair, followed by the upper bits of a shingle
+    bounds = np.arange(n, dtype=np.uint64) << (np.uint64(64) - bits)
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        values.sort()
+        return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+    def per_pair(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(values, bounds), append=len(values))
+
     for _, _, data, offsets in byte_slices(pa.concat_arrays([left, right]), 1 << 62):
         for _, chosen, runs, cuts in character_shingles(data, offsets[:-1], offsets[1:]):
-            owner = np.repeat(chosen, np.diff(cuts))
-            pair, right_side = owner % n, owner >= n
-            marked = mix(runs + mix(pair.astype(np.uint64)))  # a shingle of one pair
-            sides = [(pair[side], *np.unique(marked[side], return_index=True)) for side in (~right_side, right_side)]
-            size = sum(np.bincount(pairs[at], minlength=n) for pairs, _, at in sides)
-            pairs, values, at = sides[0]
-            common = np.bincount(pairs[at[np.isin(values, sides[1][1], assume_unique=True)]], minlength=n)
-            near |= (common > 0) & (100 * common >= percent * (size - common))
+            runs >>= bits
+            runs |= np.repeat(bounds[chosen % n], np.diff(cuts))
+            middle = cuts[np.searchsorted(chosen, n)]
+            one, other = distinct(runs[:middle]), distinct(runs[middle:])
+            both = np.sort(np.concatenate([one, other]))
+            common = per_pair(both[1:][both[1:] == both[:-1]])
+            near |= (common > 0) & (100 * common >= percent * (per_pair(one) + per_pair(other) - common))
     return near
 
 
@@ -209,11 +219,25 @@ def _link(percent: int):
 
 
 def _unsettled(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """The sets (item, grp) whose lines are not all linked yet; ``joined`` marks those of the largest component in a set."""
-    placed = sets.join(components.select(F.col("node").alias("item"), "component"), "item", "left").withColumn("component", F.coalesce("component", "item"))
+    """The sets (item, grp) whose lines are not all linked yet; ``joined`` marks those of the largest component in a set.
+
+    Many near copies of one line share many bands and so form many sets of
+    nearly the same lines.  Sets with the same largest component become one,
+    with all lines of the components that meet in them, if that takes fewer
+    comparisons than the sets one by one.
+    """
+    placed = stored(sets.join(components.select(F.col("node").alias("item"), "component"), "item", "left").withColumn("component", F.coalesce("component", "item")), "sets")
     parts = placed.groupBy("grp", "component").count()
-    largest = parts.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-    return placed.join(largest.where("parts > 1"), "grp").select("item", "grp", (F.col("component") == F.col("largest")).alias("joined"))
+    sizes = parts.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.max("count").alias("closed"), F.sum("count").alias("size"))
+    sizes = stored(sizes.where("closed < size"), "sizes")
+    met = parts.join(sizes, "grp").select("largest", "component").distinct()
+    lines = placed.select("item", "component").distinct()
+    joined = F.col("component") == F.col("largest")
+    merged = met.join(lines.groupBy("component").count(), "component").groupBy("largest").agg(F.sum("count").alias("all"), F.sum(F.when(~joined, F.col("count"))).alias("open"))
+    single = sizes.groupBy("largest").agg(F.sum((F.col("size") - F.col("closed")) * F.col("size")).alias("pairs"))
+    fewer = stored(merged.join(single, "largest").where(F.col("open") * F.col("all") < F.col("pairs")).select("largest"), "merged")
+    whole = lines.join(met.join(fewer, "largest"), "component").select("item", F.col("largest").alias("grp"), joined.alias("joined"))
+    return whole.unionByName(placed.join(sizes.join(fewer, "largest", "left_anti"), "grp").select("item", "grp", joined.alias("joined")))
 
 
 def _free_shuffles(spark: SparkSession) -> None:
@@ -244,9 +268,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     buckets = 2 * bucket_count(docs)  # each line has many bands
-    packed = rows.select("text").mapInArrow(_bands(percent, buckets), PACKED)
-    met = stored(packed.repartition(buckets, "bucket").mapInArrow(_meetings, "a long, b long, many boolean").distinct(), "meetings")
-    _free_shuffles(docs.sparkSession)
+    found = []
+    for kind in KINDS:  # one after the other, as bands take up more room than the texts
+        packed = rows.select("text").mapInArrow(_bands(percent, buckets, kind), PACKED)
+        found.append(stored(packed.repartition(buckets, "bucket").mapInArrow(_meetings, "a long, b long, many boolean").distinct(), "meetings"))
+        _free_shuffles(docs.sparkSession)
+    met = reduce(DataFrame.unionByName, found).distinct()
     pairs = met.where("not many").select("a", "b")
     lines = rows.select("text").mapInArrow(_line_texts, "item long, line string")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
