@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -197,3 +198,15 @@ def test_recurrent_gradient_and_state():
     for _ in range(60):
         flat, seen = recurrent.train(flat, seen, inputs, targets, offsets)
     assert recurrent.log_probabilities(flat, inputs, targets, offsets).sum() > together.sum() / 2
+
+
+def test_a_long_document_does_not_widen_the_memory_of_scoring():
+    sizes = np.array([40_000] + [20] * 600)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    inputs = np.arange(offsets[-1], dtype=np.int32) % 400
+    flat = recurrent.initial(np.full(500, 1 / 500))
+    tracemalloc.start()
+    found = recurrent.log_probabilities(flat, inputs, inputs, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found < 0).all() and peak < 400 * len(inputs)

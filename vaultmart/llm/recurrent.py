@@ -122,7 +122,9 @@ def _outputs(p: dict, starts: np.ndarray, hidden: np.ndarray, targets: np.ndarra
     """Probability of each target; with ``learn``, also the gradient of the states, and adds those of the weights."""
     kinds = np.searchsorted(starts, targets, "right") - 1
     order = np.argsort(kinds.astype(np.int16), kind="stable")
-    kinds, words, hidden = kinds[order], (targets - starts[kinds])[order], hidden[order]
+    if (kinds[1:] < kinds[:-1]).any():
+        hidden = hidden[order]
+    kinds, words = kinds[order], (targets - starts[kinds])[order]
     found, back = np.empty(len(targets), np.float32), None
     if learn is not None:
         of_class, rows = _softmax(hidden @ p["classes"][:-1] + p["classes"][-1]), np.arange(len(targets))
@@ -176,16 +178,24 @@ def log_probabilities(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
     if not len(inputs):
         return total
     starts, p = views(flat)
-    width = min(STREAMS, len(offsets) - 1)
+    # a long document makes all streams long, so there are fewer beside it
+    width = int(min(STREAMS, len(offsets) - 1, max(1, 2 * len(inputs) // np.diff(offsets).max())))
     grid, wanted, document = streams(inputs, targets, offsets, width)
-    state, states = np.zeros((width, HIDDEN), np.float32), []
+    used = document >= 0
+    wanted, owner = wanted[used], document[used]
+    order = np.argsort((np.searchsorted(starts, wanted, "right") - 1).astype(np.int16), kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    state, states, done = np.zeros((width, HIDDEN), np.float32), np.empty((len(order), HIDDEN), np.float32), 0
     for part, fresh in windows(document, 32):
         hidden, _ = _forward(p, grid[part], fresh, state[part[1]])
         state = hidden[-1]
-        states.append(hidden[1:][document[part] >= 0])
-    used = document >= 0  # all states first, so that each class is opened once
-    found, _ = _outputs(p, starts, np.concatenate(states), wanted[used], None)
-    return np.bincount(document[used], np.log10(np.maximum(found, 1e-30)), len(total))
+        own = hidden[1:][used[part]]
+        states[place[done : done + len(own)]] = own
+        done += len(own)
+    del grid, document, used, place
+    found, _ = _outputs(p, starts, states, wanted[order], None)  # all states first, so that each class is opened once
+    return np.bincount(owner[order], np.log10(np.maximum(found, 1e-30)), len(total))
 
 
 def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
