@@ -56,3 +56,29 @@ def test_records_and_wide_rows_are_moved_once(spark, workdir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sum("first_name" in columns for columns in moved) == 1
+
+
+def test_names_of_customers_do_not_move_with_orders(spark, workdir):
+    order = {"order_id": "o1", "customer_id": 1, "product_id": 1, "order_date": "2026-01-02", "total_amount": 5, "status": "SHIPPED"}
+    write_raw(spark, workdir, {"raw_orders": [(order, "2026-01-02 22:00:00")]})
+    wh = Warehouse(spark, workdir)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        for rows in (wh.wide_orders(), analytics.obt_orders(wh.orders_base, wh.stg_returns, wh.fact_inventory)):
+            moved = _moved(spark, rows)
+            assert any("order_id" in columns for columns in moved)
+            assert not any({"order_id", "first_name"} <= set(columns) for columns in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_busy_customers_are_sequenced_in_parts_with_the_same_result(spark, workdir, monkeypatch):
+    order = lambda i, customer: {"order_id": f"o{i}", "customer_id": customer, "product_id": i % 3, "order_date": f"2026-01-{i + 1:02}", "total_amount": i, "status": "SHIPPED"}
+    people = [({"id": i, "firstName": f"n{i}", "email": f"{i}@example.net"}, "2026-01-01 22:00:00") for i in (1, 2)]
+    write_raw(spark, workdir, {"raw_customers": people, "raw_orders": [(order(i, [1, 1, 2, None][i % 4]), "2026-01-31 22:00:00") for i in range(24)]})
+    wh = Warehouse(spark, workdir)
+    whole = sorted(wh.wide_orders().collect(), key=lambda r: r.order_id)
+    monkeypatch.setattr(analytics, "BUSY_CUSTOMER_ORDERS", 6)
+    assert sorted(wh.wide_orders().collect(), key=lambda r: r.order_id) == whole
+    assert max(r.customer_order_sequence for r in whole) == 12
