@@ -6,6 +6,7 @@ from conftest import data_dir
 from helpers import write_raw
 from vaultmart.operators.ranking import grouped_rank
 from vaultmart.plans import analytics
+from vaultmart.plans.marts_over_runs import wide_rows_over_runs
 from vaultmart.plans.warehouse import Warehouse
 
 
@@ -82,3 +83,26 @@ def test_busy_customers_are_sequenced_in_parts_with_the_same_result(spark, workd
     monkeypatch.setattr(analytics, "BUSY_CUSTOMER_ORDERS", 6)
     assert sorted(wh.wide_orders().collect(), key=lambda r: r.order_id) == whole
     assert max(r.customer_order_sequence for r in whole) == 12
+
+
+def test_orders_of_a_busy_customer_are_joined_in_several_tasks(spark):
+    time = "date'2026-01-01' as since, cast(null as date) as until"
+    tables = {
+        "fact_orders": spark.range(0, 40000, 1, 8).selectExpr(
+            "uuid() as order_id", "date'2026-01-01' as order_date", "cast(1 as decimal(10,2)) as total_amount",
+            "if(id % 4 > 0, 'busy', cast(id as string)) as customer_sk", "cast(id % 1000 as string) as product_sk", *time.split(", ")),
+        "dim_customer": spark.range(100).selectExpr("if(id = 1, 'busy', cast(id as string)) as customer_hk", "'n' as first_name", *time.split(", ")),
+        "dim_product": spark.range(1000).selectExpr("cast(id as string) as product_hk", "'p' as product_name", *time.split(", ")),
+    }
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = wide_rows_over_runs(tables)
+        assert len(rows.collect()) == 40000
+        assert "skew=true" in _plan(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -20,6 +20,7 @@ from vaultmart.functions.numeric import exact_ratio_pct
 from vaultmart.operators.expectation_history import expectations_per_run
 from vaultmart.plans import marts, suites
 from vaultmart.plans.warehouse import Warehouse
+from vaultmart.session import stored
 
 
 def cut_at(rows: DataFrame, days: Column) -> DataFrame:
@@ -32,7 +33,9 @@ def cut_at(rows: DataFrame, days: Column) -> DataFrame:
 
 
 def _first_run(versions: DataFrame, key: str, out: str) -> DataFrame:
-    return versions.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"__{out}")).agg(F.min("since").alias(out))
+    """(__out, out): the first run that holds each key.  It is written, as Spark splits a busy key's rows only when
+    they are joined with a table and not with a grouping by the same key."""
+    return stored(versions.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"__{out}")).agg(F.min("since").alias(out)))
 
 
 def _timeline(rows: DataFrame, key: str, value: Column) -> DataFrame:
@@ -140,7 +143,7 @@ def wide_rows_over_runs(tables: dict[str, DataFrame]) -> DataFrame:
     rows = tables["fact_orders"].select("order_id", "order_date", "total_amount", "customer_sk", "product_sk", "since", "until")
     for key, dim, name in (("customer_sk", "dim_customer", "first_name"), ("product_sk", "dim_product", "product_name")):
         hk = dim.replace("dim_", "") + "_hk"
-        named = _timeline(tables[dim], hk, F.col(name).isNotNull())
+        named = stored(_timeline(tables[dim], hk, F.col(name).isNotNull()))  # written for the same reason as first runs
         rows = rows.join(named, F.col(key) == F.col("__key"), "left")
         turns = F.coalesce(F.transform("timeline", lambda x: x["since"]), F.array().cast("array<date>"))
         rows = cut_at(rows, turns).withColumn(name, F.when(_value_at("since"), "named")).drop("timeline", "__key")
