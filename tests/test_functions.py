@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultmart.functions.calendar import BatchCalendar, calendar_parts
-from vaultmart.functions.hashing import hash_diff, hash_key, link_hash_key
+from vaultmart.functions.hashing import compact_text, full_text, hash_diff, hash_key, link_hash_key
 from vaultmart.functions.json_fields import FieldSpec, extract_fields
 from vaultmart.functions.labels import order_value_tier, product_performance_tier, rfm_segment
 from vaultmart.functions.numeric import exact_ratio_pct
@@ -19,6 +19,17 @@ def test_hash_key_of_one(spark):
     assert row.l == spark.range(1).select(F.md5(F.lit("ab"))).first()[0]
 
 
+def test_compact_text_halves_keys_and_tells_all_texts_apart(spark):
+    key, uuid = "c4ca4238a0b923820dcc509a6f75849b", "c4ca4238-a0b9-2382-0dcc-509a6f75849b"
+    # made up for the test: texts that only look like keys
+    texts = [key, uuid, key.upper(), key + "\n", "c4ca4238a-0b9-2382-0dcc-509a6f75849b", "", "-", "\x01abc", "\u00e9-1", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, v string").select("i", compact_text("v").alias("c"))
+    rows = df.select("c", full_text("c").alias("back")).orderBy("i").collect()
+    assert [r.back for r in rows] == texts
+    assert len({bytes(r.c) for r in rows if r.c is not None}) == len(texts) - 1
+    assert [len(r.c) for r in rows[:2]] == [17, 17]
+
+
 def test_hash_diff_null_handling(spark):
     df = spark.createDataFrame([("a", None), ("a", "")], "x string, y string")
     rows = df.select(hash_diff(["x", "y"], True).alias("e"), hash_diff(["x", "y"], False).alias("n")).collect()

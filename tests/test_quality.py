@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from vaultmart.operators import quality
-from vaultmart.operators.quality import Expectation, ModelTest
+from vaultmart.operators.quality import Expectation, ModelTest, relationship_orphans, unique_violations
 
 
 def _tables(spark):
@@ -71,3 +71,14 @@ def test_samples_hold_the_twenty_smallest_values(spark):
     e = Expectation("t", 1, "between", "v", 0, 50)
     rec = quality.offending_values(df, e).first().raw_record
     assert json.loads(rec) == list(range(51, 71))
+
+
+def test_repeated_ids_are_counted_by_half_as_many_bytes(spark):
+    a, b = "c4ca4238-a0b9-2382-0dcc-509a6f75849b", "c81e728d-9d4c-2f63-6f06-7f89cc14862c"
+    df = spark.createDataFrame([(x,) for x in (a, a, b, a.upper(), None, None, "", "")], "id string")
+    found = unique_violations(df, "id")
+    assert sorted((r.id, r.n_rows) for r in found.collect()) == [("", 2), (a, 2)]
+    moved = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" not in moved
+    orphans = relationship_orphans(df, "id", spark.createDataFrame([(a,), (None,)], "key string"), "key")
+    assert orphans.columns == ["id"] and sorted(r.id for r in orphans.collect()) == ["", "", a.upper(), b]
