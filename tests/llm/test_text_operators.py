@@ -210,3 +210,16 @@ def test_a_long_document_does_not_widen_the_memory_of_scoring():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (found < 0).all() and peak < 400 * len(inputs)
+
+
+def test_model_probabilities_are_the_same_for_scores_out_of_range():
+    flat = recurrent.initial(np.full(600, 1 / 600))
+    words = np.arange(1, 101, dtype=np.int32)
+    expected = recurrent.log_probabilities(flat, words, words, np.array([0, 40, 100]))
+    for shift in (500, -500):  # added to all scores, it changes no probability
+        moved = flat.copy()
+        parameters = recurrent.views(moved)[1]
+        parameters["words"][-1] += shift
+        parameters["classes"][-1] += shift
+        found = recurrent.log_probabilities(moved, words, words, np.array([0, 40, 100]))
+        assert np.allclose(found, expected, atol=0.01)

@@ -88,18 +88,17 @@ def streams(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, width:
     return out
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def _exponentials(scores: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in the ratio of the softmax of each row, and their sum by row.
 
-
-def _share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The value that ``_softmax`` gives to one column of each row."""
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    return x[np.arange(len(x)), at] / x.sum(axis=1)
+    The greatest score of a row is taken off first only where sums get out of range without.
+    """
+    found = np.exp(scores)
+    total = found @ ones
+    if not (total.min() > 1e-25 and total.max() < 1e25):
+        found = np.exp(scores - scores.max(axis=1, keepdims=True))
+        total = found @ ones
+    return found, total
 
 
 def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
@@ -109,8 +108,12 @@ def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray)
     read, carry, h = p["read"], p["carry"], HIDDEN
     for t, symbols in enumerate(inputs):
         before = hidden[t] * fresh[t][:, None]
-        above, below = read[symbols], before @ carry
-        gates = 1 / (1 + np.exp(-(above[:, : 2 * h] + below[:, : 2 * h])))
+        above, below = read.take(symbols, 0), before @ carry
+        gates = above[:, : 2 * h] + below[:, : 2 * h]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         update, reset = gates[:, :h], gates[:, h:]
         new = np.tanh(above[:, 2 * h :] + reset * below[:, 2 * h :])
         hidden[t + 1] = new + update * (before - new)
@@ -119,40 +122,39 @@ def _forward(p: dict, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray)
 
 
 def _outputs(p: dict, starts: np.ndarray, hidden: np.ndarray, targets: np.ndarray, learn: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Probability of each target; with ``learn``, also the gradient of the states, and adds those of the weights."""
+    """Probability of each target; with ``learn``, also the gradient of the states, and adds those of the weights.
+
+    ``hidden`` holds states, each followed by a one for the bias.
+    """
     kinds = np.searchsorted(starts, targets, "right") - 1
     order = np.argsort(kinds.astype(np.int16), kind="stable")
     if (kinds[1:] < kinds[:-1]).any():
         hidden = hidden[order]
     kinds, words = kinds[order], (targets - starts[kinds])[order]
-    found, back = np.empty(len(targets), np.float32), None
-    if learn is not None:
-        of_class, rows = _softmax(hidden @ p["classes"][:-1] + p["classes"][-1]), np.arange(len(targets))
-        found[:] = of_class[rows, kinds]
-        of_class[rows, kinds] -= 1
-        learn["classes"][:-1] += hidden.T @ of_class
-        learn["classes"][-1] += of_class.sum(0)
-        back = of_class @ p["classes"][:-1].T
-    else:
-        for i in range(0, len(targets), ROWS):  # parts that stay in the processor's cache
-            part = slice(i, i + ROWS)
-            found[part] = _share(hidden[part] @ p["classes"][:-1] + p["classes"][-1], kinds[part])
+    found, rows = np.ones(len(targets), np.float32), np.arange(ROWS)
+    ones = np.ones(max(len(starts), np.diff(starts).max()), np.float32)
+    back = None if learn is None else np.zeros((len(targets), HIDDEN), np.float32)
+
+    def choose(name: str, columns: slice, first: int, end: int, at: np.ndarray) -> None:
+        weights = p[name][:, columns]
+        for i in range(first, end, ROWS):  # parts that stay in the processor's cache
+            own = slice(i, min(i + ROWS, end))
+            shares, total = _exponentials(hidden[own] @ weights, ones[: weights.shape[1]])
+            chosen = rows[: len(total)], at[own]
+            likely = shares[chosen]
+            found[own] *= likely / total
+            if learn is not None:
+                shares[chosen] = likely - total
+                scale = (1 / total)[:, None]
+                learn[name][:, columns] += (hidden[own] * scale).T @ shares
+                back[own] += (shares @ weights[:-1].T) * scale
+
+    old = np.seterr(over="ignore")  # sums out of range are seen and taken again
+    choose("classes", slice(None), 0, len(targets), kinds)
     cuts = np.searchsorted(kinds, np.arange(len(starts)))
     for k in np.flatnonzero(np.diff(cuts)):
-        weights = p["words"][:, starts[k] : starts[k + 1]]
-        for i in range(cuts[k], cuts[k + 1], ROWS):
-            own = slice(i, min(i + ROWS, cuts[k + 1]))
-            scores = hidden[own] @ weights[:-1] + weights[-1]
-            if learn is None:
-                found[own] *= _share(scores, words[own])
-            else:
-                share, at = _softmax(scores), (np.arange(len(scores)), words[own])
-                found[own] *= share[at]
-                share[at] -= 1
-                gradient = learn["words"][:, starts[k] : starts[k + 1]]
-                gradient[:-1] += hidden[own].T @ share
-                gradient[-1] += share.sum(0)
-                back[own] += share @ weights[:-1].T
+        choose("words", slice(starts[k], starts[k + 1]), cuts[k], cuts[k + 1], words)
+    np.seterr(**old)
     placed = np.empty_like(found)
     placed[order] = found
     if back is not None:
@@ -162,6 +164,27 @@ def _outputs(p: dict, starts: np.ndarray, hidden: np.ndarray, targets: np.ndarra
     return placed, back
 
 
+def _with_ones(states: np.ndarray) -> np.ndarray:
+    out = np.ones((len(states), HIDDEN + 1), np.float32)
+    out[:, :-1] = states
+    return out
+
+
+def _descend(values: np.ndarray, history: np.ndarray, gradient: np.ndarray, n: int, rate: float) -> None:
+    """One adaptive step along ``gradient`` / ``n``, which is zero afterwards; in parts that stay in the processor's cache."""
+    for i in range(0, len(values), 16 * ROWS):
+        part = slice(i, i + 16 * ROWS)
+        step, seen = gradient[part], history[part]
+        step /= n
+        size = step * step
+        seen += size
+        np.sqrt(seen, out=size)
+        step *= rate
+        step /= size
+        values[part] -= step
+        step[:] = 0
+
+
 def windows(document: np.ndarray, size: int) -> Iterator[tuple[tuple[slice, slice], np.ndarray]]:
     """Windows of steps over the streams that still run, each with a factor per place that is 0 where a document begins."""
     last = np.full(document.shape[1], -1, np.int64)
@@ -186,12 +209,12 @@ def log_probabilities(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
     order = np.argsort((np.searchsorted(starts, wanted, "right") - 1).astype(np.int16), kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
-    state, states, done = np.zeros((width, HIDDEN), np.float32), np.empty((len(order), HIDDEN), np.float32), 0
+    state, states, done = np.zeros((width, HIDDEN), np.float32), np.ones((len(order), HIDDEN + 1), np.float32), 0
     for part, fresh in windows(document, 32):
         hidden, _ = _forward(p, grid[part], fresh, state[part[1]])
         state = hidden[-1]
         own = hidden[1:][used[part]]
-        states[place[done : done + len(own)]] = own
+        states[place[done : done + len(own)], :-1] = own
         done += len(own)
     del grid, document, used, place
     found, _ = _outputs(p, starts, states, wanted[order], None)  # all states first, so that each class is opened once
@@ -219,10 +242,9 @@ def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.nd
     dense = slice(p["read"].size, None)
     for part, fresh in windows(document, WINDOW):
         read, used = grid[part], document[part] >= 0
-        gradient[dense] = 0
         hidden, kept = _forward(p, read, fresh, state[part[1]])
         state = hidden[-1]
-        _, back = _outputs(p, starts, hidden[1:][used], wanted[part][used], g)
+        _, back = _outputs(p, starts, _with_ones(hidden[1:][used]), wanted[part][used], g)
         after = np.zeros((*read.shape, h), np.float32)
         after[used] = back
         above, below = np.empty((2, *read.shape, 3 * h), np.float32)
@@ -248,7 +270,5 @@ def train(flat: np.ndarray, seen: np.ndarray, inputs: np.ndarray, targets: np.nd
         rows = ordered[first]
         history["read"][rows] += step * step
         p["read"][rows] -= rate * step / np.sqrt(history["read"][rows])
-        step = gradient[dense] / n
-        seen[dense] += step * step
-        flat[dense] -= rate * step / np.sqrt(seen[dense])
+        _descend(flat[dense], seen[dense], gradient[dense], n, rate)
     return flat, seen
